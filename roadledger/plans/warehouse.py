@@ -49,6 +49,10 @@ class Warehouse:
         self.before = observations_before
         self.rows_per_slice = rows_per_slice
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (typically the read-back of a written table) as the derived table ``name``."""
+        self.__dict__[name] = df
+
     @cached_property
     def observations(self) -> DataFrame:
         obs = self.tables.observations
