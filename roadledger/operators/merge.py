@@ -25,34 +25,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.dedup import nulls_last_desc
-from roadledger.schemas import OBSERVATION_COLUMNS, RECORD_COLUMNS, STATE_COLUMNS
+from roadledger.schemas import OBSERVATION_COLUMNS, STATE_COLUMNS
 
 _LONG_MAX = 9_223_372_036_854_775_807
 
 
-def snapshot_picks(observations: DataFrame) -> DataFrame:
-    """Reduce each snapshot to one row per incident (the source side of a merge)."""
-    payload = [c for c in OBSERVATION_COLUMNS if c not in ("incident_id", "snapshot_id")]
-    order = [*nulls_last_desc("source_updated_at"), *nulls_last_desc("source_version")]
-    picked = observations.groupBy("incident_id", "snapshot_id").agg(
-        F.max(F.struct(*order, *[F.col(c) for c in payload])).alias("_w")
-    )
-    return picked.select("incident_id", "snapshot_id", *[F.col(f"_w.{c}").alias(c) for c in payload]).select(
-        *OBSERVATION_COLUMNS
-    )
+_PAYLOAD = [c for c in OBSERVATION_COLUMNS if c not in ("incident_id", "snapshot_id")]
+# Within one snapshot: greatest change time (NULL last), then version (NULL last),
+# then the remaining columns, so full ties resolve the same way every time.
+_PICK = ("max(struct(source_updated_at IS NOT NULL AS _has_u, source_updated_at AS _by_u, "
+         "source_version IS NOT NULL AS _has_v, source_version AS _by_v, "
+         + ", ".join(f"`{c}`" for c in _PAYLOAD) + ")) AS _w")
+_LINEAGE = {"last_snapshot_id": "snapshot_id", "last_snapshot_ts": "_w.snapshot_ts",
+            "last_run_type": "_w.run_type", "last_query_name": "_w.query_name"}
+_STATE_PAYLOAD = ", ".join(f"`{c}`" for c in STATE_COLUMNS if c != "incident_id")
+# Candidates with a change time: greatest (time, snapshot time); ties go to the
+# target, then to the smallest snapshot id. Expressed as a min over negations.
+_TIMED = ("min(CASE WHEN source_updated_at IS NOT NULL THEN struct(-unix_micros(source_updated_at) AS _u, "
+          f"coalesce(-unix_micros(last_snapshot_ts), {_LONG_MAX}L) AS _ts, _from_source, "
+          f"last_snapshot_id AS _sid, {_STATE_PAYLOAD}) END) AS _timed")
+# Candidates without one: any snapshot beats the target, then the latest snapshot.
+_UNTIMED = ("max(CASE WHEN source_updated_at IS NULL THEN struct(_from_source, last_snapshot_ts AS _ts, "
+            f"last_snapshot_id AS _sid, {_STATE_PAYLOAD}) END) AS _untimed")
 
 
-def _as_state(picks: DataFrame, loaded_at: Column | None) -> DataFrame:
-    stamp = F.col("snapshot_ts") if loaded_at is None else loaded_at
-    return picks.select(
-        *RECORD_COLUMNS,
-        F.col("snapshot_id").alias("last_snapshot_id"),
-        F.col("snapshot_ts").alias("last_snapshot_ts"),
-        F.col("run_type").alias("last_run_type"),
-        F.col("query_name").alias("last_query_name"),
-        stamp.cast("timestamp").alias("loaded_at"),
-    )
+def snapshot_picks(observations: DataFrame) -> DataFrame:
+    """Reduce each snapshot to one row per incident (the source side of a merge)."""
+    picked = observations.groupBy("incident_id", "snapshot_id").agg(F.expr(_PICK))
+    return picked.selectExpr(*[c if c in ("incident_id", "snapshot_id") else f"_w.`{c}` AS `{c}`"
+                               for c in OBSERVATION_COLUMNS])
 
 
 def merge_current(state: DataFrame, observations: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -62,29 +63,22 @@ def merge_current(state: DataFrame, observations: DataFrame, loaded_at: Column |
     the time of the snapshot that wrote it. Rows never written keep every
     value, and no row is deleted.
     """
-    picks = _as_state(snapshot_picks(observations), loaded_at).withColumn("_from_source", F.lit(1))
-    candidates = state.select(*STATE_COLUMNS).withColumn("_from_source", F.lit(0)).unionByName(picks)
-    u, ts = F.col("source_updated_at"), F.col("last_snapshot_ts")
-    payload = [F.col(c) for c in STATE_COLUMNS if c != "incident_id"]
-    # Candidates with a change time: greatest (time, snapshot time); ties go to the
-    # target, then to the smallest snapshot id. Expressed as a min over negations.
-    timed = F.struct(
-        (-F.unix_micros(u)).alias("_u"),
-        F.coalesce(-F.unix_micros(ts), F.lit(_LONG_MAX)).alias("_ts"),
-        F.col("_from_source"),
-        F.col("last_snapshot_id").alias("_sid"),
-        *payload,
-    )
-    # Candidates without one: any snapshot beats the target, then the latest snapshot.
-    untimed = F.struct(F.col("_from_source"), ts.alias("_ts"), F.col("last_snapshot_id").alias("_sid"), *payload)
-    merged = candidates.groupBy("incident_id").agg(
-        F.min(F.when(u.isNotNull(), timed)).alias("_timed"),
-        F.max(F.when(u.isNull(), untimed)).alias("_untimed"),
+    picked = observations.groupBy("incident_id", "snapshot_id").agg(F.expr(_PICK))
+    if loaded_at is None:
+        picked = picked.withColumn("_stamp", F.col("_w.snapshot_ts"))
+    else:
+        picked = picked.withColumn("_stamp", loaded_at.cast("timestamp"))
+    lineage = dict(_LINEAGE, loaded_at="_stamp")
+    picks = picked.selectExpr(
+        "incident_id",
+        *[f"{lineage[c]} AS `{c}`" if c in lineage else f"_w.`{c}` AS `{c}`" for c in STATE_COLUMNS[1:]],
+        "1 AS _from_source",
     )
-    has_timed = F.col("_timed").isNotNull()
-    return merged.select(
+    candidates = state.selectExpr(*STATE_COLUMNS, "0 AS _from_source").unionByName(picks)
+    merged = candidates.groupBy("incident_id").agg(F.expr(_TIMED), F.expr(_UNTIMED))
+    return merged.selectExpr(
         "incident_id",
-        *[F.when(has_timed, F.col(f"_timed.{c}")).otherwise(F.col(f"_untimed.{c}")).alias(c)
+        *[f"CASE WHEN _timed IS NOT NULL THEN _timed.`{c}` ELSE _untimed.`{c}` END AS `{c}`"
           for c in STATE_COLUMNS if c != "incident_id"],
     )
 
