@@ -12,14 +12,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.sequence import next_values, previous_values
+from roadledger.operators.sequence import KeySlices, next_values, previous_values
 
 ATTRIBUTES = ("incident_info", "description")
 VERSION_ORDER = ["source_updated_at", "snapshot_ts", "snapshot_id"]
 HISTORY_COLUMNS = ["incident_id", "incident_info", "description", "valid_from", "valid_to", "is_current"]
 
 
-def change_events(versions: DataFrame, null_safe: bool = False, rows_per_slice: int | None = None) -> DataFrame:
+def change_events(versions: DataFrame, null_safe: bool = False, rows_per_slice: int | None = None,
+                  slices: KeySlices | None = None) -> DataFrame:
     """Each incident's first version and every version whose attributes changed.
 
     ``versions`` is the output of ``distinct_versions``. The comparison is with
@@ -28,7 +29,8 @@ def change_events(versions: DataFrame, null_safe: bool = False, rows_per_slice:
     from a value to NULL does not. ``null_safe=True`` treats NULL as a value
     equal only to NULL.
     """
-    scanned = previous_values(versions, ["incident_id"], VERSION_ORDER, list(ATTRIBUTES), rows_per_slice=rows_per_slice)
+    scanned = previous_values(versions, ["incident_id"], VERSION_ORDER, list(ATTRIBUTES), rows_per_slice=rows_per_slice,
+                              slices=slices)
     if null_safe:
         changed = [~F.col(a).eqNullSafe(F.col(f"prev_{a}")) for a in ATTRIBUTES]
     else:
@@ -43,9 +45,10 @@ def change_events(versions: DataFrame, null_safe: bool = False, rows_per_slice:
     )
 
 
-def incident_history(events: DataFrame, rows_per_slice: int | None = None) -> DataFrame:
+def incident_history(events: DataFrame, rows_per_slice: int | None = None, slices: KeySlices | None = None) -> DataFrame:
     """Validity intervals ``[valid_from, valid_to)``; the open-ended row is current."""
-    scanned = next_values(events, ["incident_id"], ["valid_from"], ["valid_from"], rows_per_slice=rows_per_slice)
+    scanned = next_values(events, ["incident_id"], ["valid_from"], ["valid_from"], rows_per_slice=rows_per_slice,
+                          slices=slices)
     return scanned.select(
         "incident_id", "incident_info", "description", "valid_from",
         F.col("next_valid_from").alias("valid_to"),

@@ -48,43 +48,76 @@ def _metric(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
+class KeySlices:
+    """Hot keys of a table and, for each, ascending slice boundaries on an order value.
+
+    Detected once (one counting aggregation, then quantiles for hot keys only)
+    and reusable by every ordered scan over data derived from the same table:
+    a derived table holds no more rows per key than a small multiple of the
+    source, and any boundaries give correct results, so only balance depends on
+    where they fall. ``bounds`` is collected to the driver, so it is identical
+    in every branch of a plan; it has at most (rows / rows_per_slice) keys and
+    ``max_slices`` boundaries per key.
+    """
+
+    def __init__(self, keys: Sequence[str], bounds: list[tuple] | None, key_schema: T.StructType | None = None):
+        self.keys = list(keys)
+        self.bounds = bounds or []
+        self.key_schema = key_schema
+
+    @property
+    def split(self) -> bool:
+        return bool(self.bounds)
+
+    @classmethod
+    def detect(cls, df: DataFrame, keys: Sequence[str], order_col: str, rows_per_slice: int | None = None,
+               max_slices: int = MAX_SLICES) -> "KeySlices":
+        spark = df.sparkSession
+        limit = _rows_per_slice(spark, rows_per_slice)
+        hot = df.groupBy(*keys).count().where(F.col("count") > limit)
+        hot_rows = hot.collect()
+        key_schema = hot.select(*keys).schema
+        if not hot_rows:
+            return cls(keys, [], key_schema)
+        slices = min(max_slices, max(2, math.ceil(max(r["count"] for r in hot_rows) / limit)))
+        fractions = [i / slices for i in range(1, slices)]
+        hot_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in hot_rows], key_schema)
+        metric = _metric(df, order_col)
+        rows = (
+            df.join(F.broadcast(hot_keys), list(keys), "left_semi")
+            .where(metric.isNotNull())
+            .groupBy(*keys)
+            .agg(F.percentile_approx(metric, fractions, 10_000).alias("_bounds"))
+            .select(*keys, F.array_sort(F.array_distinct("_bounds")).alias("_bounds"))
+            .collect()
+        )
+        return cls(keys, [(*[r[k] for k in keys], [float(b) for b in r["_bounds"]]) for r in rows], key_schema)
+
+    def apply(self, df: DataFrame, order_col: str) -> DataFrame:
+        """Add ``_slice``: 0 for keys that are not hot, else the range of ``order_col``."""
+        if not self.split:
+            return df.withColumn(_SLICE, F.lit(0))
+        spark = df.sparkSession
+        schema = T.StructType([*self.key_schema.fields, T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
+        bounds_df = spark.createDataFrame(self.bounds, schema)
+        value = _metric(df, order_col)
+        slice_expr = F.when(F.col("_bounds").isNull() | value.isNull(), F.lit(0)).otherwise(
+            F.size(F.filter("_bounds", lambda b: b <= value)) + 1)
+        return df.join(F.broadcast(bounds_df), self.keys, "left").withColumn(_SLICE, slice_expr).drop("_bounds")
+
+
 def add_slices(df: DataFrame, keys: Sequence[str], first_order: str, rows_per_slice: int | None = None,
-               max_slices: int = MAX_SLICES) -> tuple[DataFrame, bool]:
+               max_slices: int = MAX_SLICES, slices: KeySlices | None = None) -> tuple[DataFrame, bool]:
     """Add a ``_slice`` column that splits hot keys into ordered ranges.
 
     The slice is non-decreasing in ``first_order`` within a key (NULLs in
     slice 0), so concatenating a key's slices in slice order preserves its
-    order. Returns the frame and whether any key was split.
+    order. Uses ``slices`` when given, else detects hot keys of ``df``.
+    Returns the frame and whether any key was split.
     """
-    spark = df.sparkSession
-    limit = _rows_per_slice(spark, rows_per_slice)
-    metric = _metric(df, first_order)
-    hot = df.groupBy(*keys).count().where(F.col("count") > limit)
-    hot_rows = hot.collect()
-    if not hot_rows:
-        return df.withColumn(_SLICE, F.lit(0)), False
-    slices = min(max_slices, max(2, math.ceil(max(r["count"] for r in hot_rows) / limit)))
-    fractions = [i / slices for i in range(1, slices)]
-    hot_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in hot_rows], hot.select(*keys).schema)
-    bounds = (
-        df.join(F.broadcast(hot_keys), list(keys), "left_semi")
-        .where(metric.isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile_approx(metric, fractions, 10_000).alias("_bounds"))
-        .select(*keys, F.array_sort(F.array_distinct("_bounds")).alias("_bounds"))
-        .collect()
-    )
-    bounds_df = spark.createDataFrame(
-        [(*[r[k] for k in keys], [float(b) for b in r["_bounds"]]) for r in bounds],
-        T.StructType([*hot.select(*keys).schema.fields, T.StructField("_bounds", T.ArrayType(T.DoubleType()))]),
-    )
-    value = metric
-    slice_expr = F.when(F.col("_bounds").isNull() | value.isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_bounds", lambda b: b <= value)) + 1
-    )
-    # The boundary table has at most (rows / rows_per_slice) * max_slices entries.
-    sliced = df.join(F.broadcast(bounds_df), list(keys), "left").withColumn(_SLICE, slice_expr).drop("_bounds")
-    return sliced, True
+    if slices is None:
+        slices = KeySlices.detect(df, keys, first_order, rows_per_slice, max_slices)
+    return slices.apply(df, first_order), slices.split
 
 
 def _order_struct(order: Sequence[str], cols: Sequence[str]) -> Column:
@@ -93,25 +126,27 @@ def _order_struct(order: Sequence[str], cols: Sequence[str]) -> Column:
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                    prefix: str = "prev_", rows_per_slice: int | None = None) -> DataFrame:
+                    prefix: str = "prev_", rows_per_slice: int | None = None,
+                    slices: KeySlices | None = None) -> DataFrame:
     """Add ``<prefix><col>`` = the value on the previous row of the key, and ``_is_first``.
 
     ``order`` names columns sorted ascending (NULLs first) and should be a
     total order within the key.
     """
-    return _neighbour(df, keys, order, cols, prefix, rows_per_slice, forward=False)
+    return _neighbour(df, keys, order, cols, prefix, rows_per_slice, slices, forward=False)
 
 
 def next_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                prefix: str = "next_", rows_per_slice: int | None = None) -> DataFrame:
+                prefix: str = "next_", rows_per_slice: int | None = None,
+                slices: KeySlices | None = None) -> DataFrame:
     """Add ``<prefix><col>`` = the value on the next row of the key, and ``_is_last``."""
-    return _neighbour(df, keys, order, cols, prefix, rows_per_slice, forward=True)
+    return _neighbour(df, keys, order, cols, prefix, rows_per_slice, slices, forward=True)
 
 
-def _neighbour(df, keys, order, cols, prefix, rows_per_slice, forward):
+def _neighbour(df, keys, order, cols, prefix, rows_per_slice, slices, forward):
     flag = "_is_last" if forward else "_is_first"
     shift = F.lead if forward else F.lag
-    sliced, split = add_slices(df, keys, order[0], rows_per_slice)
+    sliced, split = add_slices(df, keys, order[0], rows_per_slice, slices=slices)
     w = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     scanned = sliced.withColumns({f"{prefix}{c}": shift(c).over(w) for c in cols})
     edge = shift(F.lit(True)).over(w).isNull()
@@ -130,9 +165,10 @@ def _neighbour(df, keys, order, cols, prefix, rows_per_slice, forward):
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                  prefix: str = "carried_", rows_per_slice: int | None = None) -> DataFrame:
+                  prefix: str = "carried_", rows_per_slice: int | None = None,
+                  slices: KeySlices | None = None) -> DataFrame:
     """Add ``<prefix><col>`` = the last non-NULL value of the column at or before each row."""
-    sliced, split = add_slices(df, keys, order[0], rows_per_slice)
+    sliced, split = add_slices(df, keys, order[0], rows_per_slice, slices=slices)
     w = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = sliced.withColumns({f"{prefix}{c}": F.last(c, ignorenulls=True).over(w) for c in cols})
     if not split:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators import asof, dedup, history, location, marts, merge, staging
+from roadledger.operators.sequence import KeySlices
 from roadledger.session import configure
 from roadledger.sources.tables import Tables
 
@@ -64,6 +65,11 @@ class Warehouse:
     def state(self) -> DataFrame:
         return self.tables.state
 
+    @cached_property
+    def slices(self) -> KeySlices:
+        """Hot incidents of the log and their slice boundaries, shared by every ordered scan."""
+        return KeySlices.detect(self.observations, ["incident_id"], "source_updated_at", self.rows_per_slice)
+
     @cached_property
     def staged_observations(self) -> DataFrame:
         return staging.staged_observations(self.observations)
@@ -107,21 +113,21 @@ class Warehouse:
 
     @cached_property
     def change_events(self) -> DataFrame:
-        return history.change_events(self.versions, rows_per_slice=self.rows_per_slice)
+        return history.change_events(self.versions, slices=self.slices)
 
     @cached_property
     def incident_history(self) -> DataFrame:
-        return history.incident_history(self.change_events, rows_per_slice=self.rows_per_slice)
+        return history.incident_history(self.change_events, slices=self.slices)
 
     @cached_property
     def incident_history_null_safe(self) -> DataFrame:
-        events = history.change_events(self.versions, null_safe=True, rows_per_slice=self.rows_per_slice)
-        return history.incident_history(events, rows_per_slice=self.rows_per_slice)
+        events = history.change_events(self.versions, null_safe=True, slices=self.slices)
+        return history.incident_history(events, slices=self.slices)
 
     @cached_property
     def enriched(self) -> DataFrame:
         return asof.enrich_as_of(self.fact_incident_snapshot, self.incident_history, self.dim_incident,
-                                 rows_per_slice=self.rows_per_slice)
+                                 slices=self.slices)
 
     @cached_property
     def run_log(self) -> DataFrame:
