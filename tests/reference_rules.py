@@ -152,3 +152,48 @@ def read_pull(pages, max_pages):
         if not recs:
             break
     return read, failed
+
+
+OBSERVATION_KEYS = ("snapshot_id", "snapshot_ts", "run_type", "query_name", "incident_id", "incident_info",
+                    "description", "start_ts", "modified_ts", "quadrant", "longitude", "latitude", "count",
+                    "source_row_id", "source_version", "source_created_at", "source_updated_at")
+REQUIRED = ("snapshot_id", "snapshot_ts", "run_type", "query_name", "incident_id")
+TIMES = ("snapshot_ts", "start_ts", "modified_ts", "source_created_at", "source_updated_at")
+
+
+def _strict_pairs(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
+def line_reason(line):
+    """None for a good line, else the first rule a landed NDJSON line breaks."""
+    try:
+        doc = json.loads(line, object_pairs_hook=_strict_pairs,
+                         parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return "not_json"
+    if not isinstance(doc, dict):
+        return "not_json"
+    if set(doc) - set(OBSERVATION_KEYS):
+        return "unknown_field"
+    if any(doc.get(k) is None for k in REQUIRED):
+        return "missing_required"
+    for k, v in doc.items():
+        if v is None:
+            continue
+        if k in ("longitude", "latitude"):
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
+        elif k == "count":
+            ok = isinstance(v, int) and not isinstance(v, bool) and -2 ** 63 <= v < 2 ** 63
+        else:
+            ok = isinstance(v, str)
+        if not ok:
+            return "wrong_type"
+    for k in TIMES:
+        v = doc.get(k)
+        if v is not None and (not ISO.match(v) or timestamp(v)[0] is None):
+            return "bad_timestamp"
+    return None
