@@ -24,12 +24,29 @@ TIME_MEMBERS = (("start_dt", "start_ts"), ("modified_dt", "modified_ts"),
 RULES = ("id", "incident_info", "start_dt", "modified_dt", "longitude", "latitude", "count", "point", "source_times")
 
 
-def _rec(record: Column | None) -> Column:
-    return F.col(RECORD) if record is None else record
+# Members of a source record that the rules read.
+MEMBERS = ("id", "incident_info", "description", "start_dt", "modified_dt", "quadrant", "longitude", "latitude",
+           "count", "point", ":id", ":version", ":created_at", ":updated_at")
+
+
+def member_column(name: str) -> str:
+    return "m_" + name.replace(":", "sys_")
+
+
+def with_members(records: DataFrame) -> DataFrame:
+    """Add one Variant column per known member, extracted once from ``record``.
+
+    The rules then read small member values instead of walking the whole
+    record again for every rule, which keeps the generated code compact.
+    """
+    if member_column("id") in records.columns:
+        return records
+    return records.select("*", *[J.member(F.col(RECORD), n).alias(member_column(n)) for n in MEMBERS])
 
 
 def m(name: str, record: Column | None = None) -> Column:
-    return J.member(_rec(record), name)
+    """A member of the record: from its extracted column, or from ``record`` when given."""
+    return F.col(member_column(name)) if record is None else J.member(record, name)
 
 
 def incident_id(record: Column | None = None) -> Column:
@@ -100,29 +117,29 @@ def errors(record: Column | None = None) -> Column:
 
 
 def text_fields(records: DataFrame, keys: list[str]) -> DataFrame:
-    return records.select(*keys, incident_info().alias("incident_info"), quadrant().alias("quadrant"),
+    return with_members(records).select(*keys, incident_info().alias("incident_info"), quadrant().alias("quadrant"),
                           description().alias("description"))
 
 
 def numeric_fields(records: DataFrame, keys: list[str]) -> DataFrame:
     c = count()
-    return records.select(*keys, coordinate("longitude").alias("longitude"), coordinate("latitude").alias("latitude"),
+    return with_members(records).select(*keys, coordinate("longitude").alias("longitude"), coordinate("latitude").alias("latitude"),
                           c.alias("count"), c.isNotNull().alias("count_ok"))
 
 
 def time_fields(records: DataFrame, keys: list[str]) -> DataFrame:
     malformed = F.array_compact(F.array(*[F.when(is_malformed(time_text(src)), F.lit(src)) for src, _ in TIME_MEMBERS]))
-    return records.select(*keys, *[parse_iso(time_text(src)).alias(dst) for src, dst in TIME_MEMBERS],
+    return with_members(records).select(*keys, *[parse_iso(time_text(src)).alias(dst) for src, dst in TIME_MEMBERS],
                           malformed.alias("malformed"))
 
 
 def point_fields(records: DataFrame, keys: list[str]) -> DataFrame:
-    return records.select(*keys, point_ok().alias("point_ok"))
+    return with_members(records).select(*keys, point_ok().alias("point_ok"))
 
 
 def validated(records: DataFrame, keys: list[str]) -> DataFrame:
     e = errors()
-    return records.select(*keys, incident_id().alias("incident_id"), (F.size(e) == 0).alias("valid"),
+    return with_members(records).select(*keys, incident_id().alias("incident_id"), (F.size(e) == 0).alias("valid"),
                           e.alias("errors"))
 
 
