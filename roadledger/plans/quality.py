@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators import quality
 from roadledger.plans.warehouse import CHECK_TIME, Warehouse
-from roadledger.session import run_folder
+from roadledger.session import run_folder, work_root
 from roadledger.sinks.table_store import TableStore
 
 FRESHNESS_HOURS = 36
@@ -188,11 +188,22 @@ def report_over(m: Marts) -> DataFrame:
     return quality.report({name: check(m) for name, check in CHECKS.items()}, SUMMED)
 
 
+def checkpointed_marts(wh: Warehouse) -> Marts:
+    """The derived tables, with the ones several checks share checkpointed once.
+
+    Checkpoints go to the session's checkpoint folder, so each shared table is
+    computed a single time and the checks read it back instead of recomputing
+    its lineage.
+    """
+    work_root(wh.spark)
+    for name in ("current_state", "incident_history", "fact_incident_snapshot", "enriched"):
+        wh.use(name, getattr(wh, name).checkpoint(eager=True))
+    return Marts.lazy(wh)
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and write the derived tables, then report every check over them."""
-    wh = Warehouse(spark, folder)
-    marts = write_marts(wh, TableStore(spark, run_folder(spark, "quality_report")))
-    return report_over(marts)
+    """Build the derived tables once, then report every check over them."""
+    return report_over(checkpointed_marts(Warehouse(spark, folder)))
 
 
 def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
