@@ -126,3 +126,16 @@ def latest_snapshot(observations: DataFrame) -> DataFrame:
         .orderBy(F.col("snapshot_ts").desc_nulls_last(), F.col("snapshot_id").desc())
         .limit(1)
     )
+
+
+def upsert_by_keys(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace target rows by update rows with the same keys, and add new keys.
+
+    ``updates`` must hold one row per key (reduce it first); the result keeps
+    every target row whose key has no update.
+    """
+    repeated = updates.groupBy(*keys).count().where("count > 1").limit(1).collect()
+    if repeated:
+        raise ValueError(f"updates repeat the key {tuple(repeated[0][k] for k in keys)}")
+    kept = target.join(updates.select(*keys), keys, "left_anti")
+    return kept.unionByName(updates)

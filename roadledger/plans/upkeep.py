@@ -197,8 +197,8 @@ def enriched_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame
         content = updates
     else:
         old = spark.read.parquet(path).where(F.col("snapshot_date") >= F.lit(bound.date()))
-        kept = old.join(updates.select("snapshot_id", "incident_id"), ["snapshot_id", "incident_id"], "left_anti")
-        content = kept.select(*asof.ENRICHED_COLUMNS, "snapshot_date").unionByName(updates)
+        content = merge.upsert_by_keys(old.select(*asof.ENRICHED_COLUMNS, "snapshot_date"), updates,
+                                       ["snapshot_id", "incident_id"])
     content = content.checkpoint(eager=True)
     (content.hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_date", "incident_id").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path))

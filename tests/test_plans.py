@@ -62,3 +62,20 @@ def test_snapshot_read_prunes_partitions(spark):
 def test_projection_prunes_columns(spark):
     df = Tables(spark, data_dir("sf0.001")).observations.select("incident_id", "snapshot_ts")
     assert "ReadSchema: struct<snapshot_ts:timestamp,incident_id:string>" in plan(df)
+
+
+def test_pull_windows_reach_the_scan(spark):
+    from roadledger.operators.requests import backfill_window, incremental_window
+    obs = Tables(spark, data_dir("sf0.001")).observations
+    assert "GreaterThanOrEqual(source_updated_at" in plan(incremental_window(obs, datetime.datetime(2025, 12, 1)))
+    text = plan(backfill_window(obs, datetime.datetime(2025, 11, 1), datetime.datetime(2025, 12, 1)))
+    assert "GreaterThanOrEqual(start_ts" in text and "LessThan(start_ts" in text
+
+
+def test_upsert_rejects_repeated_update_keys(spark):
+    from roadledger.operators.merge import upsert_by_keys
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    updates = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
+    assert sorted(map(tuple, upsert_by_keys(target, updates, ["k"]).collect())) == [(1, "a"), (2, "B"), (3, "C")]
+    with pytest.raises(ValueError):
+        upsert_by_keys(target, updates.union(updates), ["k"])
