@@ -83,6 +83,39 @@ def merge_current(state: DataFrame, observations: DataFrame, loaded_at: Column |
     )
 
 
+_TIES = ", ".join(f"`{c}`" for c in STATE_COLUMNS[1:13])
+_ONE_PAYLOAD = ", ".join(f"`{c}`" for c in STATE_COLUMNS[1:])
+# One snapshot against the state in a single aggregation. Rows with a change time:
+# greatest (time, snapshot time), the target first on ties, then the greatest version,
+# then the remaining record columns. Rows without: the snapshot's rows beat the target.
+_ONE_TIMED = ("max(CASE WHEN source_updated_at IS NOT NULL THEN struct(source_updated_at AS _u, "
+              "last_snapshot_ts AS _ts, 1 - _from_source AS _target, source_version IS NOT NULL AS _hv, "
+              f"source_version AS _v, struct({_TIES}) AS _tie, {_ONE_PAYLOAD}) END) AS _timed")
+_ONE_UNTIMED = ("max(CASE WHEN source_updated_at IS NULL THEN struct(_from_source, source_version IS NOT NULL AS _hv, "
+                f"source_version AS _v, struct({_TIES}) AS _tie, {_ONE_PAYLOAD}) END) AS _untimed")
+
+
+def merge_snapshot(state: DataFrame, snapshot: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """Merge the rows of a single snapshot into the state in one aggregation.
+
+    Gives the same rows as :func:`merge_current` on one snapshot (the snapshot's
+    own reduction and the merge rule are decided together), with one shuffle
+    instead of two. ``snapshot`` must hold rows of exactly one snapshot.
+    """
+    stamp = F.col("snapshot_ts") if loaded_at is None else loaded_at
+    source = snapshot.select(
+        *[F.col(c) for c in STATE_COLUMNS[:13]],
+        F.col("snapshot_id").alias("last_snapshot_id"), F.col("snapshot_ts").alias("last_snapshot_ts"),
+        F.col("run_type").alias("last_run_type"), F.col("query_name").alias("last_query_name"),
+        stamp.cast("timestamp").alias("loaded_at"), F.lit(1).alias("_from_source"))
+    candidates = state.selectExpr(*STATE_COLUMNS, "0 AS _from_source").unionByName(source)
+    merged = candidates.groupBy("incident_id").agg(F.expr(_ONE_TIMED), F.expr(_ONE_UNTIMED))
+    return merged.selectExpr(
+        "incident_id",
+        *[f"CASE WHEN _timed IS NOT NULL THEN _timed.`{c}` ELSE _untimed.`{c}` END AS `{c}`" for c in STATE_COLUMNS[1:]],
+    )
+
+
 def merge_outcomes(state: DataFrame, snapshot: DataFrame) -> DataFrame:
     """How each incident of one snapshot fares against the state, by the first rule that applies.
 

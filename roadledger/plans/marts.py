@@ -135,7 +135,7 @@ def _first_snapshot(wh: Warehouse) -> DataFrame:
 def current_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the earliest snapshot into incident_state; write the result as a new version."""
     wh = Warehouse(spark, folder)
-    merged = merge.merge_current(wh.state, _first_snapshot(wh), loaded_at=F.lit(REPORT_TIME).cast("timestamp"))
+    merged = merge.merge_snapshot(wh.state, _first_snapshot(wh), loaded_at=F.lit(REPORT_TIME).cast("timestamp"))
     store = _store(spark, "current_state_merge")
     return store.write("incident_current", merged)
 

@@ -70,11 +70,11 @@ def partitioned_observation_store(spark: SparkSession, folder: str) -> DataFrame
 
 
 def replay_snapshots(spark: SparkSession, root: str, state: DataFrame, store: ObservationStore,
-                     merges_per_version: int = 16) -> DataFrame:
+                     merges_per_version: int = 4) -> DataFrame:
     """Merge every snapshot of ``store`` into ``state``, one merge per snapshot, oldest first.
 
     Each merge is stamped with its snapshot's time and reads only that
-    snapshot's folder. Merges are chained lazily and the state is written as a
+    snapshot's folder (partition pruning over one listing of the store). Merges are chained lazily and the state is written as a
     new table version every ``merges_per_version`` snapshots (and after the
     last), each followed by a progress note naming the last snapshot it
     includes. A restart resumes after the last noted snapshot; merging a
@@ -86,15 +86,18 @@ def replay_snapshots(spark: SparkSession, root: str, state: DataFrame, store: Ob
     progress = f"{root}/progress"
     notes = fs.list_names(progress)
     resume_after = int(notes[-1]) if notes else -1
-    snapshots = (store.read(with_partitions=True).select("snapshot_id", "snapshot_ts", "snapshot_date", "load_id")
+    log = store.read(with_partitions=True)
+    snapshots = (log.select("snapshot_id", "snapshot_ts", "snapshot_date", "load_id")
                  .distinct().orderBy("snapshot_ts", "snapshot_id").collect())
     current = tables.read("incident_current", STATE, STATE.fieldNames()) if notes else state.select(*STATE.fieldNames())
     pending = 0
     for i, snap in enumerate(snapshots):
         if i <= resume_after:
             continue
-        batch = store.load(snap["snapshot_date"], snap["load_id"]).where(F.col("snapshot_id") == snap["snapshot_id"])
-        current = merge.merge_current(current, batch, loaded_at=F.lit(snap["snapshot_ts"]).cast("timestamp"))
+        # Partition values select the snapshot's folder from the store's one listing.
+        batch = log.where((F.col("snapshot_date") == F.lit(snap["snapshot_date"])) & (F.col("load_id") == snap["load_id"])
+                          & (F.col("snapshot_id") == snap["snapshot_id"])).select(*OBSERVATION_COLUMNS)
+        current = merge.merge_snapshot(current, batch, loaded_at=F.lit(snap["snapshot_ts"]).cast("timestamp"))
         pending += 1
         if pending == merges_per_version or i == len(snapshots) - 1:
             current = tables.write("incident_current", current)

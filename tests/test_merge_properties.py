@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadledger.operators.merge import merge_current
+from roadledger.operators.merge import merge_current, merge_snapshot
 from roadledger.schemas import OBSERVATION, STATE, STATE_COLUMNS
 
 BASE = datetime(2025, 1, 1)
@@ -97,3 +97,16 @@ def test_remerging_a_snapshot_changes_no_timed_row(spark):
     twice = merge_current(once, spark.createDataFrame(rows, OBSERVATION))
     timed = F.col("source_updated_at").isNotNull()
     assert once.where(timed).exceptAll(twice.where(timed)).count() == 0
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(scenario())
+def test_single_snapshot_merge_equals_general_merge(spark, case):
+    state, rows = case
+    first = sorted({(r[1], r[0]) for r in rows})
+    one = [r for r in rows if first and r[0] == first[0][1]]
+    state_df = spark.createDataFrame(state, STATE)
+    obs_df = spark.createDataFrame(one, OBSERVATION)
+    got = sorted(tuple(r) for r in merge_snapshot(state_df, obs_df).collect())
+    assert got == sorted(tuple(r) for r in merge_current(state_df, obs_df).collect())
+    assert got == sequential(state, one, None)
