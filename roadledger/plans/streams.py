@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.plans.ingest import Lake
-from roadledger.plans.warehouse import Warehouse
 from roadledger.session import configure, run_folder
 from roadledger.sources.tables import Tables
 from roadledger.streaming.current_state import maintain_current_state

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from roadledger.schemas import TABLES  # noqa: E402
-from roadledger.session import local_session  # noqa: E402
+from roadledger.schemas import TABLES
+from roadledger.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
