@@ -160,3 +160,27 @@ def to_observation_fields() -> list[Column]:
         parse_iso(time_text(":created_at")).alias("source_created_at"),
         parse_iso(time_text(":updated_at")).alias("source_updated_at"),
     ]
+
+
+class InvalidRecords(ValueError):
+    """Raised when a batch holds records that break the source rules."""
+
+
+def parse_source_rows(records: DataFrame, keys: list[str], on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """Split records into valid observation fields and rejected rows with reasons.
+
+    ``on_error="fail"`` (the default) raises :class:`InvalidRecords` when any
+    record is invalid, so nothing is written for the batch; ``"quarantine"``
+    returns the rejected rows (keys, errors, raw JSON) beside the valid ones.
+    """
+    if on_error not in ("fail", "quarantine"):
+        raise ValueError("on_error must be 'fail' or 'quarantine'")
+    recs = with_members(records)
+    e = errors()
+    rejected = recs.where(F.size(e) > 0).select(*keys, e.alias("errors"), F.to_json(RECORD).alias("record_json"))
+    if on_error == "fail":
+        first = rejected.limit(1).collect()
+        if first:
+            raise InvalidRecords(f"invalid record {tuple(first[0][k] for k in keys)}: {first[0]['errors']}")
+    valid = recs.where(F.size(e) == 0).select(*keys, *to_observation_fields())
+    return valid, rejected

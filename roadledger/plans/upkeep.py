@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators import asof, dedup, landed, merge
 from roadledger.operators import history as H
+from roadledger.operators.requests import lookback_bound
 from roadledger.plans.warehouse import INCREMENTAL_CUTOFF, Warehouse
 from roadledger.schemas import OBSERVATION, OBSERVATION_COLUMNS, STATE
 from roadledger.session import configure, run_folder, work_root
@@ -188,15 +189,14 @@ def enriched_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame
     target = _one_per_pair(Warehouse(spark, folder, observations_before=INCREMENTAL_CUTOFF).enriched)
     (target.withColumn("snapshot_date", F.to_date("snapshot_ts")).hint("rebalance", "snapshot_date")
      .sortWithinPartitions("snapshot_date", "incident_id").write.partitionBy("snapshot_date").parquet(path))
-    latest = spark.read.parquet(path).agg(F.max("snapshot_ts").alias("m")).collect()[0]["m"]
+    bound = lookback_bound(spark.read.parquet(path), "snapshot_ts", LOOKBACK.days)
     full = Warehouse(spark, folder)
     facts = full.fact_incident_snapshot
-    if latest is not None:
-        bound = latest - LOOKBACK
+    if bound is not None:
         facts = facts.where(F.col("snapshot_ts") >= F.lit(bound))
     updates = _one_per_pair(asof.enrich_as_of(facts, full.incident_history, full.dim_incident))
     updates = updates.withColumn("snapshot_date", F.to_date("snapshot_ts"))
-    if latest is None:
+    if bound is None:
         content = updates
     else:
         old = spark.read.parquet(path).where(F.col("snapshot_date") >= F.lit(bound.date()))
