@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.operators.joins import checked_broadcast
 from roadledger.plans.ingest import Lake, run_backfills, run_incremental_pulls
 from roadledger.schemas import API_PAGES
 from roadledger.sinks.table_store import FileSystem
@@ -50,11 +51,13 @@ def ingest_page_stream(spark: SparkSession, source_folder: str, requests: DataFr
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(page_store))
         pages = spark.read.parquet(page_store).select(*API_PAGES.fieldNames())
         ready = complete_runs(pages, requests).join(read_handled(), P.PULL_KEYS, "left_anti")
-        ready_rows = ready.collect()
-        if not ready_rows:
+        # The runs completed by this batch, materialised once so every step sees the same set.
+        ready_df = (ready.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+                    .parquet(f"{lake.root}/ready/{batch_id:012d}"))
+        ready_df = spark.read.parquet(f"{lake.root}/ready/{batch_id:012d}").select(*P.PULL_KEYS)
+        if not ready_df.take(1):
             return
-        ready_df = spark.createDataFrame(ready_rows, "pull_id bigint, feed string")
-        these = pages.join(F.broadcast(ready_df), P.PULL_KEYS, "left_semi")
+        these = pages.join(checked_broadcast(ready_df), P.PULL_KEYS, "left_semi")
         run_incremental_pulls(lake, these, requests)
         run_backfills(lake, these, requests)
         ready_df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
