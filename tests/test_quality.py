@@ -15,9 +15,10 @@ from roadledger.plans import sql
 SQL = {name: getattr(sql, name.upper()) for name in Q.CHECKS}
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_check_matches_sql(spark, name):
-    folder = data_dir("sf0.001")
+def test_check_matches_sql(spark, name, scale):
+    folder = data_dir(scale)
     actual = getattr(Q, name)(spark, folder).toPandas()
     expected = duck(folder).execute(SQL[name]).df()
     assert_same_rows(actual, expected)
