@@ -63,6 +63,25 @@ def history_as_of(history: DataFrame, instant: datetime) -> DataFrame:
     return history.where(valid).select("incident_id", "incident_info", "description", "valid_from", "valid_to")
 
 
+def changes_by_day(history: DataFrame) -> DataFrame:
+    """Per calendar day, how many history versions opened and how many closed.
+
+    A version opens on the day of ``valid_from`` and closes on the day of
+    ``valid_to``; current versions have not closed. Each version is spread
+    into at most two one-row events that are summed with a partial
+    aggregate before the shuffle, so a hot incident or a change storm adds
+    nothing beyond a count per day and task. Days with only openings show
+    zero closings and the other way round.
+    """
+    opened = history.select(F.to_date("valid_from").alias("change_date"), F.lit(1).alias("o"), F.lit(0).alias("c"))
+    closed = history.where(F.col("valid_to").isNotNull()).select(
+        F.to_date("valid_to").alias("change_date"), F.lit(0).alias("o"), F.lit(1).alias("c")
+    )
+    return opened.unionByName(closed).groupBy("change_date").agg(
+        F.sum("o").cast("long").alias("versions_opened"), F.sum("c").cast("long").alias("versions_closed")
+    )
+
+
 def refresh_history(previous: DataFrame, touched: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Replace the history of the incidents in ``touched`` with ``recomputed`` rows.
 

@@ -104,6 +104,11 @@ def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_as_of(Warehouse(spark, folder).incident_history, AS_OF)
 
 
+def history_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Opened and closed history versions per day, to spot change storms in a feed."""
+    return history.changes_by_day(Warehouse(spark, folder).incident_history)
+
+
 def enriched_snapshot_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Each located observation with the attributes valid at its snapshot time."""
     return _store(spark, "enriched_snapshot").write(

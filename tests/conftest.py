@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 from pathlib import Path
 
@@ -45,6 +46,7 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
         elif out[c].dtype == object:
+            out[c] = out[c].map(lambda v: pd.Timestamp(v) if type(v) is datetime.date else v)
             out[c] = out[c].map(lambda v: tuple(v) if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, str) else v)
     out = out.astype(object).where(out.notna(), None)
     return out.sort_values(list(out.columns), key=lambda s: s.map(repr)).reset_index(drop=True)

@@ -17,6 +17,7 @@ CASES = {
     "incident_history": sql.INCIDENT_HISTORY,
     "incident_history_null_safe": sql.INCIDENT_HISTORY_NULL_SAFE,
     "history_as_of": sql.HISTORY_AS_OF,
+    "history_changes_by_day": sql.HISTORY_CHANGES_BY_DAY,
     "dim_incident": sql.DIM_INCIDENT,
     "dim_location": sql.DIM_LOCATION,
     "fact_incident": sql.FACT_INCIDENT,
@@ -38,3 +39,26 @@ def test_matches_sql(spark, name, scale):
     actual = getattr(marts, name)(spark, folder).toPandas()
     expected = duck(folder).execute(CASES[name]).df()
     assert_same_rows(actual, expected)
+
+
+def test_changes_by_day_counts_each_open_and_close(spark):
+    from collections import Counter
+    from datetime import datetime
+
+    from roadledger.operators import history
+
+    t = datetime
+    rows = [
+        ("a", t(2025, 1, 1, 8), t(2025, 1, 1, 9)),    # opened and closed the same day
+        ("a", t(2025, 1, 1, 9), t(2025, 1, 3, 0)),
+        ("a", t(2025, 1, 3, 0), None),                 # current version: never closes
+        ("b", t(2024, 12, 31, 23, 59), t(2025, 1, 3, 12)),
+        ("b", t(2025, 1, 3, 12), None),
+        ("c", t(2025, 1, 2, 0), t(2025, 1, 5, 0)),    # closing-only day afterwards
+    ]
+    df = spark.createDataFrame(rows, "incident_id string, valid_from timestamp, valid_to timestamp")
+    got = {r.change_date: (r.versions_opened, r.versions_closed) for r in history.changes_by_day(df).collect()}
+    opened = Counter(f.date() for _, f, _ in rows)
+    closed = Counter(v.date() for _, _, v in rows if v is not None)
+    expected = {d: (opened[d], closed[d]) for d in set(opened) | set(closed)}
+    assert got == expected
