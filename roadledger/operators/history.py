@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.sequence import KeySlices, next_values, previous_values
@@ -73,12 +73,15 @@ def changes_by_day(history: DataFrame) -> DataFrame:
     nothing beyond a count per day and task. Days with only openings show
     zero closings and the other way round.
     """
-    opened = history.select(F.to_date("valid_from").alias("change_date"), F.lit(1).alias("o"), F.lit(0).alias("c"))
-    closed = history.where(F.col("valid_to").isNotNull()).select(
-        F.to_date("valid_to").alias("change_date"), F.lit(0).alias("o"), F.lit(1).alias("c")
-    )
-    return opened.unionByName(closed).groupBy("change_date").agg(
-        F.sum("o").cast("long").alias("versions_opened"), F.sum("c").cast("long").alias("versions_closed")
+    def event(ts: str, opened: int) -> Column:
+        return F.struct(F.to_date(ts).alias("change_date"), F.lit(opened).alias("o"), F.lit(1 - opened).alias("c"))
+
+    # Both events come from one read of each version, so the history is computed once.
+    events = F.array(event("valid_from", 1), F.when(F.col("valid_to").isNotNull(), event("valid_to", 0)))
+    return (
+        history.select(F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e"))
+        .groupBy(F.col("e.change_date").alias("change_date"))
+        .agg(F.sum("e.o").cast("long").alias("versions_opened"), F.sum("e.c").cast("long").alias("versions_closed"))
     )
 
 
