@@ -93,7 +93,7 @@ class Memo(dict):
     held exceed ``max_chars`` characters, all are forgotten.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], max_chars: int = 16_000_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], max_chars: int = 60_000_000):
         super().__init__()
         self.compute, self.max_chars, self.chars = compute, max_chars, 0
 
@@ -105,16 +105,3 @@ class Memo(dict):
             self.chars, new = 0, list(pieces)
         self.update(zip(new, self.compute(new), strict=True))
         self.chars += sum(map(len, new)) + 50 * len(new)
-
-
-def by_size(texts: Iterable[str], max_chars: int = 2_000_000) -> Iterable[list[str]]:
-    """Consecutive lists of texts of about ``max_chars`` characters each; a longer text stands alone."""
-    batch, chars = [], 0
-    for text in texts:
-        if batch and chars + len(text) > max_chars:
-            yield batch
-            batch, chars = [], 0
-        batch.append(text)
-        chars += len(text)
-    if batch:
-        yield batch

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import Memo, by_size, whole_text, with_row_results, with_total_before
+from roadledger.llm.common import settled, whole_text, with_row_results, with_total_before
+from roadledger.llm.word_tokens import balanced, encode_words
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Hashed document vectors have FEATURES entries; the curve runs through DIMENSIONS of 2 ** BITS cells each.
-FEATURES, DIMENSIONS, BITS = 1024, 4, 12
+FEATURES, DIMENSIONS, BITS = 256, 4, 12
+# What the tokenizer encodes apart within a lower-case ASCII word.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -53,46 +58,42 @@ def directions() -> np.ndarray:
     return np.random.default_rng(7).normal(size=(FEATURES, DIMENSIONS))
 
 
-def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
-    """Curve position of each document, given its token ids.
+def hashed_counts(ids: np.ndarray) -> np.ndarray:
+    """How often each of FEATURES buckets is hit by the hashed token ids."""
+    return np.bincount((ids * np.uint32(2654435761)) >> np.uint32(24), minlength=FEATURES).astype(np.float32)
 
-    Token ids are hashed to FEATURES counts; their square roots, scaled to length
-    1, are projected and laid out on a grid from -4 to 4.
+
+def curve_keys(counts: np.ndarray) -> np.ndarray:
+    """Curve position of each document, given its hashed token counts.
+
+    The square roots of the counts, scaled to length 1, are projected and laid out
+    on a grid from -4 to 4.
     """
-    counts = np.stack([np.bincount(ids * np.uint32(2654435761) >> np.uint32(22), minlength=FEATURES) for ids in documents])
     vectors = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
     cells = np.clip((vectors @ directions() + 4) / 8, 0, 1 - 2.0**-BITS) * 2**BITS
     return hilbert_keys(cells.astype(np.int64), BITS)
 
 
-@lru_cache(maxsize=2)
-def word_ids(definition: str) -> Memo:
-    """Token ids (32-bit, little-endian) by word, kept for the life of a Python worker."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return Memo(lambda words: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+def word_parts(word: str) -> list[str]:
+    """An ASCII word in the parts that the tokenizer encodes apart, in lower case as it does; other words whole."""
+    return PARTS.findall(word.lower()) if word.isascii() and "<|" not in word else [word]
 
 
-def encoded(texts: list[str], definition: str) -> Iterator[bytes]:
-    """Token ids of each text and the end id. The tokenizer drops white space, so each distinct word is encoded once."""
-    known, end = word_ids(definition), np.array([END_ID], "<u4").tobytes()
-    for batch in by_size(texts):
-        words = [text.split(" ") for text in batch]
-        known.learn(set().union(*words))
-        for w in words:
-            yield b"".join(map(known.__getitem__, w)) + end
+def encoded(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
+    """Token ids of each text and the end id. The tokenizer drops white space, so words are encoded apart."""
+    for batch in balanced(texts):
+        ids, ends = encode_words(pc.ascii_split_whitespace(batch), definition, word_parts)
+        for begin, end in zip(ends[:-1], ends[1:], strict=True):
+            yield np.append(ids[begin:end], np.uint32(END_ID))
 
 
-def cut_pieces(ids: bytes, position: int) -> Iterator[dict]:
+def cut_pieces(ids: np.ndarray, position: int) -> Iterator[dict]:
     """The pieces of a document whose first token lies at ``position`` of the whole stream."""
-    tokens, start = len(ids) // 4, 0
+    tokens, start = len(ids), 0
     while start < tokens:
         sequence, offset = divmod(position + start, SEQUENCE_TOKENS)
         length = min(SEQUENCE_TOKENS - offset, tokens - start)
-        yield {"start": start, "length": length, "ids": ids[4 * start:4 * (start + length)], "doc_tokens": tokens,
+        yield {"start": start, "length": length, "ids": ids[start:start + length].astype("<u4").tobytes(), "doc_tokens": tokens,
                "sequence_id": sequence, "offset": offset}
         start += length
 
@@ -120,18 +121,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                tokens, keys = [], []
-                for group in by_size(batch["text"].to_pylist()):
-                    ids = [np.frombuffer(b, "<u4") for b in encoded(group, definition)]
-                    tokens += map(len, ids)
-                    keys.append(curve_keys(ids))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(tokens, pa.int64()), pa.array(np.concatenate(keys))],
+                tokens, counts = zip(*[(len(ids), hashed_counts(ids)) for ids in encoded(batch["text"], definition)], strict=True)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(tokens, pa.int64()), pa.array(curve_keys(np.stack(counts)))],
                                                  ["doc_id", "text_hash", "tokens", "curve"])
 
     zero = F.lit(0).cast("long")
     schema = texts.select("doc_id", "text_hash", zero.alias("tokens"), zero.alias("curve")).schema
     order = ["curve", "text_hash", "doc_id"]
-    placed = with_total_before(texts.mapInArrow(measured, schema), "tokens", order)
+    placed = with_total_before(settled(texts.mapInArrow(measured, schema)), "tokens", order)
     found = with_row_results(docs.select("doc_id", "text"), placed.select("doc_id", "text_hash", "before"), text_hash, "place")
     stream = found.select("doc_id", whole_text().alias("text"), F.col("place.before").alias("before"))
 
@@ -140,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, before = encoded(batch["text"].to_pylist(), definition), batch["before"].to_pylist()
+            ids, before = encoded(batch["text"], definition), batch["before"].to_pylist()
             cuts = pa.array([list(cut_pieces(b, at)) for b, at in zip(ids, before, strict=True)], pa.list_(piece))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], cuts], ["doc_id", "pieces"])
 

@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm import exact_dedup, packing, quality_classifier, quality_rules, source_mix, token_counts, toxicity, url_filter
+from roadledger.llm import (
+    exact_dedup, near_dedup, packing, quality_classifier, quality_rules, source_mix, token_counts, toxicity, url_filter,
+)
 from roadledger.llm.common import stored, with_package
 
 
@@ -61,3 +63,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix by source weights takes."""
     return source_mix.mix_sources(stored(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return near_dedup.find_near_copies(stored(with_package(spark), folder, "documents"))

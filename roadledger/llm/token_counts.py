@@ -4,47 +4,45 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import Memo, by_size, whole_text
+from roadledger.llm.common import whole_text
+from roadledger.llm.word_tokens import balanced, encode_words
 
-# A single space between two characters that are not white space. A byte-level
-# tokenizer starts a new word there whatever comes before, so cutting in front
-# of the space leaves the tokens as they are.
-SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-UNSAFE_SPACE = re.compile(r" \s|\s |^ | $")
+# A space in front of anything but white space. A byte-level tokenizer always
+# begins a word with it, so texts can be cut there without changing their tokens.
+SAFE_CUT = re.compile(r"(?= \S)")
+# Spaces that are none: more white space or the end follows.
+OTHER_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}]|\pZ|$)"
+MARK = "\x1f"
 
 
-@lru_cache(maxsize=2)
-def token_lengths(definition: str) -> Memo:
-    """Token counts by piece of text, kept for the life of a Python worker."""
-    from tokenizers import Tokenizer
+def pieces(texts: pa.Array) -> pa.ListArray:
+    """The texts in pieces that can be encoded apart: mostly words with the space before them."""
+    plain = pc.invert(pc.or_(pc.match_substring_regex(texts, OTHER_SPACE), pc.match_substring(texts, MARK)))
+    if pc.all(plain).as_py():
+        return pc.split_pattern(pc.replace_substring(texts, " ", MARK + " "), MARK)
+    return pa.array([SAFE_CUT.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return Memo(lambda pieces: [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
-
-def cut(text: str) -> list[str]:
-    """The text in pieces that can be encoded apart; all but the first begin with a space."""
-    words = SAFE_CUT.split(text) if UNSAFE_SPACE.search(text) else text.split(" ")
-    return [words[0], *[" " + word for word in words[1:]]]
-
-
-def encoded_lengths(texts: list[str], definition: str) -> list[int]:
-    """Tokens of each text. Texts are encoded in batches of about equal size, each distinct piece once."""
-    lengths, counts = token_lengths(definition), []
-    for batch in by_size(texts):
-        pieces = [cut(text) for text in batch]
-        lengths.learn(set().union(*pieces))
-        counts += [sum(map(lengths.__getitem__, p)) for p in pieces]
-    return counts
+def token_lengths(texts: pa.Array, definition: str) -> np.ndarray:
+    """Tokens of each text. Batches of about equal size are encoded one after the other."""
+    counts = [np.zeros(0, np.int64)]
+    for batch in balanced(texts):
+        plain = pc.match_substring_regex(batch, OTHER_SPACE)
+        lengths = np.zeros(len(batch), np.int64)
+        for kind in (True, False):
+            at = np.flatnonzero(plain.to_numpy(zero_copy_only=False) == kind)
+            if len(at):
+                lengths[at] = np.diff(encode_words(pieces(batch.take(pa.array(at))), definition)[1])
+        counts.append(lengths)
+    return np.concatenate(counts)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path, limit: int = 512) -> DataFrame:
@@ -61,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, limit: int = 512)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.array(encoded_lengths(batch["text"].to_pylist(), definition), pa.int64())
+            counts = pa.array(token_lengths(batch["text"], definition))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], counts], ["doc_id", "n_bytes", "n_tokens"])
 
     schema = texts.select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_tokens")).schema
