@@ -253,6 +253,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         if leaders_each == 1:
             rest = by_rare_shingles(still_apart(rest), runs)
         waiting, leaders_each = settled(still_apart(rest)), leaders_each * 8
+        runs = settled(runs.join(waiting.select("id").distinct(), "id", "left_semi"))
     named = texts.select("content", F.col("t.doc_id").alias("id"))
     if classes is not None:
         named = named.join(classes, "id", "left").select("content", F.coalesce("class_id", "id").alias("class_id"))
