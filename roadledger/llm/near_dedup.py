@@ -187,7 +187,7 @@ def components(links: DataFrame) -> DataFrame:
 def still_apart(members: DataFrame) -> DataFrame:
     """The ``members`` whose ``key`` is shared by several classes."""
     apart = members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high").select("key")
-    return members.join(apart, "key").select("key", "id", "n", "weight", "class_id")
+    return members.join(apart, "key").select("key", "id", "n", "weight", "class_id", "place")
 
 
 def by_rare_shingles(members: DataFrame, runs: DataFrame) -> DataFrame:
@@ -196,7 +196,8 @@ def by_rare_shingles(members: DataFrame, runs: DataFrame) -> DataFrame:
     Two texts with a similarity of ``s`` share at least ``s * n`` shingles of each.
     So whatever the order in which shingles are taken, they share one of the first
     ``n - s * n + 1``. Taken from the rarest on, those are hardly ever from
-    passages that many texts quote. No pair is lost.
+    passages that many texts quote. No pair is lost. ``place`` is the place of the
+    shingle among those of the text.
     """
     texts = members.select("id", "n", "weight", "class_id").distinct()
     each = texts.join(runs, "id").select("id", "n", "weight", "class_id", F.explode("runs").alias("key"))
@@ -205,7 +206,8 @@ def by_rare_shingles(members: DataFrame, runs: DataFrame) -> DataFrame:
     own = F.col("n") - F.size("found")
     first = F.col("n") - F.ceil(F.lit(SIMILARITY) * F.col("n") - 1e-9) + 1
     rare = F.slice("found", F.lit(1), F.greatest(first - own, F.lit(0)).cast("int"))
-    return found.select("id", "n", "weight", "class_id", F.explode(F.transform(rare, lambda shingle: shingle["key"])).alias("key"))
+    return (found.select("id", "n", "weight", "class_id", own.alias("own"), F.posexplode(F.transform(rare, lambda shingle: shingle["key"])).alias("at", "key"))
+            .withColumn("place", F.col("own") + F.col("at") + 1).drop("own", "at"))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
@@ -235,14 +237,16 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     shared = groups.groupBy("key").agg(F.count("*").alias("together")).where("together > 1")
     members = settled(groups.join(shared, "key"))
     central = members.groupBy("id").agg(F.sum("together").alias("weight"))
-    waiting = settled(members.join(central, "id").select("key", "id", "n", "weight", F.col("id").alias("class_id")))
+    waiting = settled(members.join(central, "id").select("key", "id", "n", "weight", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("place")))
     runs = settled(with_shingles(docs, central.select("id")))
     classes, leaders_each = None, 1
     while not waiting.isEmpty():
-        row = F.struct("weight", "id", "n", "class_id")
+        row = F.struct("weight", "id", "n", "class_id", "place")
         leaders = settled(waiting.groupBy("key", F.pmod(F.xxhash64("class_id"), F.lit(leaders_each)).alias("part")).agg(F.max(row).alias("leader")))
-        near_size = F.least("n", "leader.n") >= SIMILARITY * F.greatest("n", "leader.n")
-        pairs = (waiting.join(leaders, "key").where((F.col("class_id") != F.col("leader.class_id")) & near_size)
+        # What both texts have from the shared key on is the most they can have in common.
+        most = 1 + F.least(F.col("n") - F.col("place"), F.col("leader.n") - F.col("leader.place"))
+        enough = most >= SIMILARITY / (1 + SIMILARITY) * (F.col("n") + F.col("leader.n")) - 1e-9
+        pairs = (waiting.join(leaders, "key").where((F.col("class_id") != F.col("leader.class_id")) & enough)
                  .select("id", F.col("leader.id").alias("other")).distinct())
         links = similar(pairs, runs)
         if classes is not None:
