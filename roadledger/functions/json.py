@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import decimal_text_to_double
@@ -12,6 +12,20 @@ NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(.*\)|FLOAT|DOUBLE)$"
 INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
+def with_value(df: DataFrame, text_column: str, name: str) -> DataFrame:
+    """Add ``name``: the text as a Variant when it is exactly one JSON value, else NULL.
+
+    The parser ignores what follows the first value. So the text is parsed as the
+    first item of a list whose second item is the text's own hash, which is only
+    found there when the text is one whole value.
+    """
+    mark = F.md5(text_column)
+    listed = F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get("_listed", "$[1]", "string") == mark
+    return (df.withColumn("_listed", listed)
+            .withColumn(name, F.when(whole, F.variant_get("_listed", "$[0]", "variant"))).drop("_listed"))
+
+
 def path(name: str) -> str:
     """JSON path of a top-level member; names such as ``:id`` are quoted."""
     return f"$.{name}" if name.isidentifier() else f"$['{name}']"

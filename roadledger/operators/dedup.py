@@ -56,13 +56,3 @@ def distinct_versions(staged_obs: DataFrame) -> DataFrame:
     versions = staged_obs.where(F.col("incident_id").isNotNull() & F.col("source_updated_at").isNotNull())
     order = [*nulls_last_desc("snapshot_ts"), *nulls_last_desc("snapshot_id")]
     return pick_max(versions, ["incident_id", "source_updated_at"], order, VERSION_COLUMNS)
-
-
-# DuckDB statements of the two reductions, over the view incident_observations.
-LATEST_OBSERVATION_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY incident_id
-           ORDER BY source_updated_at DESC NULLS LAST, snapshot_ts DESC, source_version DESC NULLS LAST) AS rn
-  FROM incident_observations)
-WHERE rn = 1
-"""

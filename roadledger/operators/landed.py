@@ -37,7 +37,7 @@ def line_verdicts(lines: DataFrame) -> DataFrame:
     """Per non-blank line: file_name, line_no, ``reason`` (NULL when good) and the parsed value ``_v``."""
     line = F.col("line")
     blank = line.isNull() | (trim_space(line) == "")
-    parsed = lines.where(~blank).withColumn("_v", F.try_parse_json(line))
+    parsed = J.with_value(lines.where(~blank), "line", "_v")
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     known = F.array(*[F.lit(c) for c in OBSERVATION.fieldNames()])
     unknown = F.size(F.array_except(F.json_object_keys(line), known)) > 0
@@ -107,5 +107,5 @@ def accepted_rows(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFr
 
 
 def load_id_of(file_name: Column) -> Column:
-    """A file's load id: its base name without the ``.jsonl`` extension."""
-    return F.regexp_extract(file_name, r"([^/]+?)(\.jsonl?)?$", 1)
+    """A file's load id: its base name, and a hash of the whole path to tell equal names apart."""
+    return F.concat_ws("-", F.regexp_extract(file_name, r"([^/]+?)(\.jsonl?)?$", 1), F.md5(file_name))

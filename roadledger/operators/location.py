@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.location import CELL_DECIMALS, bucket, location_key
-from roadledger.operators.staging import STAGED_OBSERVATIONS_SQL
 from roadledger.schemas import STATE_COLUMNS
 
 SNAPSHOT_KEYED_COLUMNS = [
@@ -40,21 +39,3 @@ def location_keyed_snapshot(staged_obs: DataFrame, decimals: int = CELL_DECIMALS
     )
     key = location_key(F.col("quadrant"), bucket(F.col("latitude"), decimals), bucket(F.col("longitude"), decimals), decimals)
     return located.select(*SNAPSHOT_KEYED_COLUMNS, key.alias("location_key"))
-
-
-def _key_sql(lat: str, lon: str) -> str:
-    def text(c: str) -> str:
-        return f"regexp_replace(CAST(round(CAST({c} AS DECIMAL(18,6)), 3) AS VARCHAR), '\\.?0+$', '')"
-    return f"quadrant || '_' || {text(lat)} || '_' || {text(lon)}"
-
-
-# DuckDB statement of the snapshot keying over the view incident_observations.
-LOCATION_KEYED_SNAPSHOT_SQL = f"""
-WITH staged_observations AS ({STAGED_OBSERVATIONS_SQL})
-SELECT snapshot_id, snapshot_ts, run_type, query_name, incident_id, start_ts, modified_ts,
-       source_created_at, source_updated_at, count, quadrant, latitude, longitude,
-       {_key_sql('latitude', 'longitude')} AS location_key
-FROM staged_observations
-WHERE incident_id IS NOT NULL AND snapshot_id IS NOT NULL AND quadrant IS NOT NULL
-  AND latitude IS NOT NULL AND longitude IS NOT NULL
-"""

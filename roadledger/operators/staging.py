@@ -29,15 +29,7 @@ def staged_current(state: DataFrame) -> DataFrame:
     return _clean(state, STATE_COLUMNS)
 
 
-# DuckDB statement of the staging rule over the view incident_observations.
-# RE2's \s is ASCII-only, so the Unicode white-space set is spelled out.
+# White space in the RE2 syntax of SQL statements, whose \s is ASCII only.
 UNICODE_SPACE_RE2 = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-STAGED_OBSERVATIONS_SQL = f"""
-SELECT snapshot_id, snapshot_ts, run_type, query_name, incident_id,
-       regexp_replace(incident_info, '^{UNICODE_SPACE_RE2}+|{UNICODE_SPACE_RE2}+$', '', 'g') AS incident_info,
-       description, start_ts, modified_ts, upper(quadrant) AS quadrant, longitude, latitude, count,
-       source_row_id, source_version, source_created_at, source_updated_at
-FROM incident_observations
-"""

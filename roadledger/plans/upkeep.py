@@ -5,8 +5,9 @@ store, snapshot-by-snapshot replay, and incremental upkeep of history and enrich
 from __future__ import annotations
 
 from datetime import timedelta
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators import asof, dedup, landed, merge
@@ -70,6 +71,11 @@ def partitioned_observation_store(spark: SparkSession, folder: str) -> DataFrame
         F.count(F.lit(1)).alias("rows"), F.count_distinct("snapshot_id").alias("snapshots"))
 
 
+def note_name(snapshot: Row) -> str:
+    """File name of the note that a snapshot of a load has been merged."""
+    return quote("|".join(map(str, (snapshot["snapshot_id"], snapshot["snapshot_ts"], snapshot["load_id"]))), safe="")
+
+
 def replay_snapshots(spark: SparkSession, root: str, state: DataFrame, store: ObservationStore,
                      merges_per_version: int = 4) -> DataFrame:
     """Merge every snapshot of ``store`` into ``state``, one merge per snapshot, oldest first.
@@ -77,33 +83,32 @@ def replay_snapshots(spark: SparkSession, root: str, state: DataFrame, store: Ob
     Each merge is stamped with its snapshot's time and reads only that
     snapshot's folder (partition pruning over one listing of the store). Merges are chained lazily and the state is written as a
     new table version every ``merges_per_version`` snapshots (and after the
-    last), each followed by a progress note naming the last snapshot it
-    includes. A restart resumes after the last noted snapshot; merging a
+    last), each followed by a note for every snapshot it newly includes. A restart
+    merges the snapshots without a note, also those that arrived late; merging a
     snapshot again yields the same state, so a crash between a version and its
-    note is harmless.
+    notes is harmless.
     """
     tables = TableStore(spark, f"{root}/tables")
     fs = FileSystem(spark, root)
     progress = f"{root}/progress"
-    notes = fs.list_names(progress)
-    resume_after = int(notes[-1]) if notes else -1
+    done = set(fs.list_names(progress))
     log = store.read(with_partitions=True)
     snapshots = (log.select("snapshot_id", "snapshot_ts", "snapshot_date", "load_id")
                  .distinct().orderBy("snapshot_ts", "snapshot_id").collect())
-    current = tables.read("incident_current", STATE, STATE.fieldNames()) if notes else state.select(*STATE.fieldNames())
-    pending = 0
-    for i, snap in enumerate(snapshots):
-        if i <= resume_after:
-            continue
+    snapshots = [snap for snap in snapshots if note_name(snap) not in done]
+    current = tables.read("incident_current", STATE, STATE.fieldNames()) if done else state.select(*STATE.fieldNames())
+    pending = []
+    for snap in snapshots:
         # Partition values select the snapshot's folder from the store's one listing.
         batch = log.where((F.col("snapshot_date") == F.lit(snap["snapshot_date"])) & (F.col("load_id") == snap["load_id"])
                           & (F.col("snapshot_id") == snap["snapshot_id"])).select(*OBSERVATION_COLUMNS)
         current = merge.merge_snapshot(current, batch, loaded_at=F.lit(snap["snapshot_ts"]).cast("timestamp"))
-        pending += 1
-        if pending == merges_per_version or i == len(snapshots) - 1:
+        pending.append(note_name(snap))
+        if len(pending) == merges_per_version or snap is snapshots[-1]:
             current = tables.write("incident_current", current)
-            fs.write_text(f"{progress}/{i:08d}", snap["snapshot_id"])
-            pending = 0
+            for name in pending:
+                fs.write_text(f"{progress}/{name}", "")
+            pending = []
     if not tables.exists("incident_current"):
         current = tables.write("incident_current", current)
     return current
@@ -199,7 +204,7 @@ def enriched_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame
     if bound is None:
         content = updates
     else:
-        old = spark.read.parquet(path).where(F.col("snapshot_date") >= F.lit(bound.date()))
+        old = spark.read.parquet(path).where(F.col("snapshot_date") >= F.to_date(F.lit(bound)))
         content = merge.upsert_by_keys(old.select(*asof.ENRICHED_COLUMNS, "snapshot_date"), updates,
                                        ["snapshot_id", "incident_id"])
     content = content.checkpoint(eager=True)

@@ -52,19 +52,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._p(path))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
 
 class TableStore:
     """Named, versioned tables under one root folder."""

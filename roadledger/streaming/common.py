@@ -14,13 +14,13 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    Files named ``<name>.parquet`` directly in the folder, or any Parquet files
-    in a ``<name>`` sub-folder, are picked up as they arrive.
+    The table is ``<folder>/<name>.parquet``, one file or a folder of part files;
+    part files are picked up as they arrive.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -11,11 +11,14 @@ not ingest a run twice, and every write replaces its own snapshot anyway.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.joins import checked_broadcast
-from roadledger.plans.ingest import Lake, run_backfills, run_incremental_pulls
+from roadledger.plans.ingest import Lake, merge_loads, run_backfills, run_incremental_pulls
+from roadledger.plans.warehouse import REPORT_TIME
 from roadledger.schemas import API_PAGES
 from roadledger.sinks.table_store import FileSystem
 from roadledger.sources import pages as P
@@ -34,8 +37,12 @@ def complete_runs(pages: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def ingest_page_stream(spark: SparkSession, source_folder: str, requests: DataFrame, lake: Lake,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Run the stream over ``api_pages`` files in ``source_folder``; return the current state."""
+                       files_per_batch: int | None = None, loaded_at: datetime = REPORT_TIME) -> DataFrame:
+    """Run the stream over ``api_pages`` files in ``source_folder``; return the current state.
+
+    All runs that a batch completes are merged in one call, in the order in which
+    they were requested, and the rows written are stamped ``loaded_at``.
+    """
     page_store = f"{lake.root}/pages"
     handled = f"{lake.root}/handled_runs"
 
@@ -58,8 +65,10 @@ def ingest_page_stream(spark: SparkSession, source_folder: str, requests: DataFr
         if not ready_df.take(1):
             return
         these = pages.join(checked_broadcast(ready_df), P.PULL_KEYS, "left_semi")
-        run_incremental_pulls(lake, these, requests)
-        run_backfills(lake, these, requests)
+        loads: list[DataFrame] = []
+        run_incremental_pulls(lake, these, requests, loads)
+        run_backfills(lake, these, requests, loads)
+        merge_loads(lake, loads, F.lit(loaded_at).cast("timestamp"))
         ready_df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(handled)
 

@@ -22,7 +22,6 @@ CASES = {
     "dim_location": sql.DIM_LOCATION,
     "fact_incident": sql.FACT_INCIDENT,
     "fact_incident_snapshot": sql.FACT_INCIDENT_SNAPSHOT,
-    "enriched_snapshot_rebuild": sql.ENRICHED_SNAPSHOT_REBUILD,
     "run_log": sql.RUN_LOG,
     "current_state_rebuild": sql.CURRENT_STATE_REBUILD,
     "current_state_merge": sql.CURRENT_STATE_MERGE,
@@ -62,3 +61,22 @@ def test_changes_by_day_counts_each_open_and_close(spark):
     closed = Counter(v.date() for _, _, v in rows if v is not None)
     expected = {d: (opened[d], closed[d]) for d in set(opened) | set(closed)}
     assert got == expected
+
+
+def test_enrichment_takes_the_version_valid_at_the_snapshot(spark):
+    """Each located observation gets the history version of its time, else what the incident says now."""
+    folder = data_dir("sf0.001")
+    con = duck(folder)
+    versions, now = {}, {}
+    for v in con.execute(sql.INCIDENT_HISTORY).fetchall():
+        versions.setdefault(v[0], []).append(v[1:5])
+    for incident, info, description in con.execute(sql.DIM_INCIDENT).fetchall():
+        now[incident] = (info, description)
+    expected = []
+    for f in con.execute("SELECT snapshot_id, incident_id, snapshot_ts, location_key FROM (" + sql.FACT_INCIDENT_SNAPSHOT + ")").fetchall():
+        valid = [v for v in versions.get(f[1], []) if v[2] <= f[2] and (v[3] is None or f[2] < v[3])]
+        texts = [a if a is not None else b for a, b in zip(valid[0][:2] if valid else (None, None), now.get(f[1], (None, None)))]
+        expected.append((f[0], f[1], f[3], not valid, *texts))
+    got = marts.enriched_snapshot_rebuild(spark, folder).select(
+        "snapshot_id", "incident_id", "location_key", "used_current_fallback", "incident_info_asof", "description_asof").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))

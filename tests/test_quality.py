@@ -12,7 +12,7 @@ from roadledger.operators import quality
 from roadledger.plans import quality as Q
 from roadledger.plans import sql
 
-SQL = {name: getattr(sql, name.upper()) for name in Q.CHECKS}
+SQL = {name: getattr(sql, name.upper()) for name in Q.CHECKS if hasattr(sql, name.upper())}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -19,29 +19,11 @@ def _same(a, b):
 
 
 def _split(df, folder, name, column, parts):
-    """Write ``df`` as several Parquet files named like the table, one group of ``column`` values each."""
+    """Add ``df`` to the table folder as several part files, one group of ``column`` values each."""
     values = sorted(r[0] for r in df.select(column).distinct().collect())
     step = max(1, len(values) // parts)
     for i in range(0, len(values), step):
-        chunk = values[i:i + step]
-        (df.where(F.col(column).isin(chunk)).coalesce(1).write.mode("overwrite")
-         .parquet(f"{folder}/_part{i:05d}"))
-        src = [f for f in _list(df, f"{folder}/_part{i:05d}") if f.endswith(".parquet")][0]
-        _rename(df, src, f"{folder}/{name}_{i:05d}.parquet")
-
-
-def _list(df, path):
-    jvm = df.sparkSession.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    return [str(s.getPath()) for s in fs.listStatus(p)]
-
-
-def _rename(df, src, dst):
-    jvm = df.sparkSession.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(src)
-    fs = p.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst))
+        df.where(F.col(column).isin(values[i:i + step])).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
 
 def test_current_state_stream_matches_rebuild_and_restarts(spark):
@@ -54,11 +36,7 @@ def test_current_state_stream_matches_rebuild_and_restarts(spark):
     root = run_folder(spark, "test_stream_state")
     maintain_current_state(spark, source, t.state, root, files_per_batch=2)
     # More files arrive; the restarted stream continues from its checkpoint.
-    _split(obs.subtract(early).union(obs.where(F.col("snapshot_ts") >= F.lit("2025-11-01"))).distinct()
-           .where(F.col("snapshot_ts") >= F.lit("2025-11-01")), source + "/late", "incident_observations", "snapshot_id", 3)
-    for f in _list(obs, source + "/late"):
-        if f.endswith(".parquet"):
-            _rename(obs, f, source + "/" + f.rsplit("/", 1)[1].replace("incident_observations_", "incident_observations_late_"))
+    _split(obs.where(F.col("snapshot_ts") >= F.lit("2025-11-01")), source, "incident_observations", "snapshot_id", 3)
     final = maintain_current_state(spark, source, t.state, root, files_per_batch=2)
     rebuilt = marts.current_state_rebuild(spark, folder)
     _same(final.drop("loaded_at"), rebuilt.drop("loaded_at"))
@@ -80,5 +58,14 @@ def test_page_stream_matches_batch_ingestion(spark):
     batch = Lake.seeded(spark, folder, run_folder(spark, "test_page_batch"))
     run_incremental_pulls(batch, t.pages, t.requests)
     run_backfills(batch, t.pages, t.requests)
-    _same(got, batch.state())
+    # Stamps differ: the stream's are the time of loading, the batch job's those of the requests.
+    _same(got.drop("loaded_at"), batch.state().drop("loaded_at"))
     _same(streamed.observations.read(), batch.observations.read())
+
+
+def test_landed_stream_reads_a_folder_of_part_files(spark):
+    folder = data_dir("odd")
+    source = run_folder(spark, "test_landed_source")
+    _split(Tables(spark, folder).lines, source, "landed_lines", "file_name", 4)
+    got = load_landed_stream(spark, source, run_folder(spark, "test_landed_parts"), files_per_batch=1)
+    _same(got, upkeep.landed_file_load(spark, folder))
