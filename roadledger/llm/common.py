@@ -9,12 +9,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadledger.session import work_root
+from roadledger.session import run_folder, work_root
 
 # White space that separates words, as a character class body and as characters.
 WHITE = r"\x20\x09-\x0D"
 WHITE_CHARS = " \t\n\x0b\f\r"
 WORD = f"[^{WHITE}]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def with_package(spark: SparkSession) -> SparkSession:
@@ -38,9 +39,25 @@ def whole_text(column: str = "text") -> Column:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder, so lost executors repeat nothing before it."""
+    """``df`` computed once into the shared checkpoint folder, so lost executors repeat nothing before it.
+
+    Its shuffle files are removed then, as nothing reads them again.
+    """
+    conf = df.sparkSession.conf
     work_root(df.sparkSession)
-    return df.checkpoint()
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once into a compressed table in the shared work folder, for wide rows that are read by column."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def matches(left: DataFrame, right: DataFrame, columns: dict[str, str]) -> Column:

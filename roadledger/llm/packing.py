@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import settled, whole_text, with_row_results, with_total_before
+from roadledger.llm.common import whole_text, with_total_before, written
 from roadledger.llm.word_tokens import balanced, encode_words
 
 SEQUENCE_TOKENS = 2048
@@ -87,25 +87,14 @@ def encoded(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
             yield np.append(ids[begin:end], np.uint32(END_ID))
 
 
-def cut_pieces(ids: np.ndarray, position: int) -> Iterator[dict]:
-    """The pieces of a document whose first token lies at ``position`` of the whole stream."""
-    tokens, start = len(ids), 0
-    while start < tokens:
-        sequence, offset = divmod(position + start, SEQUENCE_TOKENS)
-        length = min(SEQUENCE_TOKENS - offset, tokens - start)
-        yield {"start": start, "length": length, "ids": ids[start:start + length].astype("<u4").tobytes(), "doc_tokens": tokens,
-               "sequence_id": sequence, "offset": offset}
-        start += length
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """Cut all documents into sequences of 2048 tokens along a space-filling curve.
 
     Documents are ordered by the Hilbert curve through a projection of their
     hashed token counts, so neighbours in a sequence resemble each other. Laid end
     to end in that order they form one stream, which is cut every 2048 tokens;
-    only the last sequence of all is padded. Tokens are counted in a first pass
-    and cut in a second, so that just the counts are sorted.
+    only the last sequence of all is padded. Texts are encoded once. Just the
+    lengths are sorted; the token ids then join their places in the stream.
 
     ``tokenizer_file`` is a definition for the tokenizers library that splits at
     spaces and drops them. Each document ends with the id 1; NULL text counts as
@@ -115,32 +104,27 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     little-endian), ``doc_tokens``, ``sequence_id``, ``offset``.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    text_hash = F.xxhash64("doc_id", "text")
-    texts = docs.select("doc_id", text_hash.alias("text_hash"), whole_text().alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_hash"), whole_text().alias("text"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                tokens, counts = zip(*[(len(ids), hashed_counts(ids)) for ids in encoded(batch["text"], definition)], strict=True)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(tokens, pa.int64()), pa.array(curve_keys(np.stack(counts)))],
-                                                 ["doc_id", "text_hash", "tokens", "curve"])
+                ids = list(encoded(batch["text"], definition))
+                curve = curve_keys(np.stack([hashed_counts(i) for i in ids]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["text_hash"], pa.array(map(len, ids), pa.int64()), pa.array(curve), pa.array([i.tobytes() for i in ids], pa.binary())],
+                    ["doc_id", "text_hash", "doc_tokens", "curve", "ids"])
 
     zero = F.lit(0).cast("long")
-    schema = texts.select("doc_id", "text_hash", zero.alias("tokens"), zero.alias("curve")).schema
-    order = ["curve", "text_hash", "doc_id"]
-    placed = with_total_before(settled(texts.mapInArrow(measured, schema)), "tokens", order)
-    found = with_row_results(docs.select("doc_id", "text"), placed.select("doc_id", "text_hash", "before"), text_hash, "place")
-    stream = found.select("doc_id", whole_text().alias("text"), F.col("place.before").alias("before"))
-
-    piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
-                       ("sequence_id", pa.int64()), ("offset", pa.int64())])
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, before = encoded(batch["text"], definition), batch["before"].to_pylist()
-            cuts = pa.array([list(cut_pieces(b, at)) for b, at in zip(ids, before, strict=True)], pa.list_(piece))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], cuts], ["doc_id", "pieces"])
-
-    pieces_type = "array<struct<start:bigint,length:bigint,ids:binary,doc_tokens:bigint,sequence_id:bigint,offset:bigint>>"
-    schema = stream.select("doc_id", F.lit(None).cast(pieces_type).alias("pieces")).schema
-    return stream.mapInArrow(pieces, schema).select("doc_id", F.inline("pieces"))
+    schema = texts.select("doc_id", "text_hash", zero.alias("doc_tokens"), zero.alias("curve"), F.lit(b"").alias("ids")).schema
+    tokens = written(texts.mapInArrow(measured, schema).withColumn("row", F.monotonically_increasing_id()), "packing")
+    placed = with_total_before(tokens.select("row", "doc_tokens", "curve", "text_hash", "doc_id"), "doc_tokens", ["curve", "text_hash", "doc_id", "row"])
+    stream = tokens.select("row", "doc_id", "doc_tokens", "ids").join(placed.select("row", "before"), "row")
+
+    first, last = (F.floor(at / SEQUENCE_TOKENS) for at in (F.col("before"), F.col("before") + F.col("doc_tokens") - 1))
+    pieces = stream.withColumn("sequence_id", F.explode(F.sequence(first, last)))
+    start = F.greatest(F.col("sequence_id") * SEQUENCE_TOKENS - F.col("before"), zero)
+    end = F.least((F.col("sequence_id") + 1) * SEQUENCE_TOKENS - F.col("before"), F.col("doc_tokens"))
+    return pieces.select("doc_id", start.alias("start"), (end - start).alias("length"),
+                         F.substring("ids", (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")).alias("ids"), "doc_tokens", "sequence_id",
+                         (F.col("before") + start - F.col("sequence_id") * SEQUENCE_TOKENS).alias("offset"))
