@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -114,8 +114,8 @@ class Memo(dict):
         super().__init__()
         self.compute, self.max_chars, self.chars = compute, max_chars, 0
 
-    def learn(self, pieces: set[str]) -> None:
-        """Make sure that every one of ``pieces`` has its result."""
+    def learn(self, pieces: Collection[str]) -> None:
+        """Make sure that every one of ``pieces`` (all different) has its result."""
         new = [p for p in pieces if p not in self]
         if self.chars > self.max_chars:
             self.clear()

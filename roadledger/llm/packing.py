@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -14,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.common import whole_text, with_total_before, written
-from roadledger.llm.word_tokens import balanced, encode_words
+from roadledger.llm.word_tokens import SPECIAL, balanced, encode_words, ids_by_word
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Hashed document vectors have FEATURES entries; the curve runs through DIMENSIONS of 2 ** BITS cells each.
 FEATURES, DIMENSIONS, BITS = 256, 4, 12
-# What the tokenizer encodes apart within a lower-case ASCII word.
-PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# What the tokenizer encodes apart in a lower-case ASCII word, besides runs of letters.
+APART = r"('s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^a-z0-9]+)"
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -74,17 +73,18 @@ def curve_keys(counts: np.ndarray) -> np.ndarray:
     return hilbert_keys(cells.astype(np.int64), BITS)
 
 
-def word_parts(word: str) -> list[str]:
-    """An ASCII word in the parts that the tokenizer encodes apart, in lower case as it does; other words whole."""
-    return PARTS.findall(word.lower()) if word.isascii() and "<|" not in word else [word]
+def word_parts(words: pa.Array) -> pa.ListArray:
+    """ASCII words in the parts that the tokenizer encodes apart, in lower case as it does; other words whole."""
+    plain = pc.and_(pc.string_is_ascii(words), pc.invert(pc.match_substring(words, SPECIAL)))
+    apart = pc.replace_substring_regex(pc.ascii_lower(words), APART, r" \1 ")
+    return pc.ascii_split_whitespace(pc.if_else(plain, apart, words))
 
 
 def encoded(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
     """Token ids of each text and the end id. The tokenizer drops white space, so words are encoded apart."""
-    for batch in balanced(texts):
-        ids, ends = encode_words(pc.ascii_split_whitespace(batch), definition, word_parts)
-        for begin, end in zip(ends[:-1], ends[1:], strict=True):
-            yield np.append(ids[begin:end], np.uint32(END_ID))
+    ids, ends = encode_words(pc.ascii_split_whitespace(texts), ids_by_word(definition), word_parts)
+    for begin, end in zip(ends[:-1], ends[1:], strict=True):
+        yield np.append(ids[begin:end], np.uint32(END_ID))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -108,12 +108,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                ids = list(encoded(batch["text"], definition))
+            at = 0
+            for texts in balanced(batch["text"]):
+                ids = list(encoded(texts, definition))
                 curve = curve_keys(np.stack([hashed_counts(i) for i in ids]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], batch["text_hash"], pa.array(map(len, ids), pa.int64()), pa.array(curve), pa.array([i.tobytes() for i in ids], pa.binary())],
+                    [batch["doc_id"][at:at + len(ids)], batch["text_hash"][at:at + len(ids)], pa.array(map(len, ids), pa.int64()), pa.array(curve), pa.array([i.tobytes() for i in ids], pa.binary())],
                     ["doc_id", "text_hash", "doc_tokens", "curve", "ids"])
+                at += len(ids)
 
     zero = F.lit(0).cast("long")
     schema = texts.select("doc_id", "text_hash", zero.alias("doc_tokens"), zero.alias("curve"), F.lit(b"").alias("ids")).schema

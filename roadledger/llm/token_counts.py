@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.common import whole_text
-from roadledger.llm.word_tokens import balanced, encode_words
+from roadledger.llm.word_tokens import balanced, encode_words, ids_by_piece
 
 # A space in front of anything but white space. A byte-level tokenizer always
 # begins a word with it, so texts can be cut there without changing their tokens.
@@ -40,7 +40,7 @@ def token_lengths(texts: pa.Array, definition: str) -> np.ndarray:
         for kind in (True, False):
             at = np.flatnonzero(plain.to_numpy(zero_copy_only=False) == kind)
             if len(at):
-                lengths[at] = np.diff(encode_words(pieces(batch.take(pa.array(at))), definition)[1])
+                lengths[at] = np.diff(encode_words(pieces(batch.take(pa.array(at))), ids_by_piece(definition))[1])
         counts.append(lengths)
     return np.concatenate(counts)
 

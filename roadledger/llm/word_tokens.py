@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -13,17 +14,65 @@ import pyarrow.compute as pc
 from roadledger.llm.common import Memo
 
 BATCH_BYTES = 12_000_000
+# Pieces given to the tokenizer at once. Its results take far more memory than the ids.
+PIECES = 10_000
+# Special tokens begin with this.
+SPECIAL = "<|"
 
 
-@lru_cache(maxsize=2)
-def ids_by_word(definition: str) -> Memo:
-    """Token ids (32-bit) by piece of text, kept for the life of a Python worker."""
+def loaded(definition: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Memo(lambda pieces: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return tokenizer
+
+
+@lru_cache(maxsize=2)
+def ids_by_piece(definition: str) -> Memo:
+    """Token ids (32-bit) by piece of text, kept for the life of a Python worker."""
+    tokenizer = loaded(definition)
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(pieces), PIECES):
+            for encoding in tokenizer.encode_batch_fast(pieces[at:at + PIECES], add_special_tokens=False):
+                yield array("I", encoding.ids).tobytes()
+
+    return Memo(encode)
+
+
+def encode_joined(tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Token ids of each word. Many words are encoded as one text, with a zero between them to tell their ids apart."""
+    zero = tokenizer.encode("0", add_special_tokens=False).ids[0]
+    for at in range(0, len(words), PIECES):
+        ids = np.array(tokenizer.encode_batch_fast([" 0 ".join(words[at:at + PIECES])], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.append(np.flatnonzero(ids == zero), len(ids)).tolist()
+        raw, begin = ids.tobytes(), 0
+        for end in ends:
+            yield raw[4 * begin:4 * end]
+            begin = end + 1
+
+
+@lru_cache(maxsize=2)
+def ids_by_word(definition: str) -> Memo:
+    """As :func:`ids_by_piece`, for byte-level tokenizers that drop spaces, lower the case and keep digits apart.
+
+    Lower-case ASCII letters pass such a tokenizer's normalizer and splitter unchanged, so those words skip both.
+    """
+    whole = loaded(definition)
+    letters = loaded(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        kinds: tuple[list[str], ...] = ([], [], [])
+        for word in words:
+            kinds[0 if word.isascii() and word.isalpha() and word.islower() else 2 if "0" in word or SPECIAL in word else 1].append(word)
+        ids = dict(zip(kinds[0], encode_joined(letters, kinds[0])))
+        ids.update(zip(kinds[1], encode_joined(whole, kinds[1])))
+        ids.update((word, array("I", whole.encode(word, add_special_tokens=False).ids).tobytes()) for word in kinds[2])
+        return map(ids.__getitem__, words)
+
+    return Memo(encode)
 
 
 def balanced(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
@@ -37,26 +86,28 @@ def balanced(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array
         at = end
 
 
-def encode_words(words: pa.ListArray, definition: str, parts: Callable[[str], list[str]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+def distinct_ids(pieces: pa.Array, known: Memo) -> pa.ListArray:
+    """Token ids of each of the pieces, of which each distinct one is looked up once."""
+    coded = pieces.dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    known.learn(distinct)
+    ids = [known[piece] for piece in distinct]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4"))).take(coded.indices)
+
+
+def encode_words(words: pa.ListArray, known: Memo, parts: Callable[[pa.Array], pa.ListArray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts end to end, and where each text's ids begin and end.
 
-    ``words`` has each text's words. A word that isn't known yet is looked up by its
-    ``parts``, if they are given, and only unknown parts are encoded.
+    ``words`` has each text's words. ``parts`` cuts words further; if it is given,
+    distinct words are cut and distinct parts looked up.
     """
-    known = ids_by_word(definition)
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
     if parts is None:
-        known.learn(set(distinct))
-        ids = [known[word] for word in distinct]
+        tokens = distinct_ids(words.flatten(), known)
     else:
-        split = {word: parts(word) for word in distinct if word not in known}
-        whole = [word for word in distinct if word not in split]
-        known.learn({part for found in split.values() for part in found}.union(whole))
-        ids = [b"".join([known[part] for part in split[word]]) if word in split else known[word] for word in distinct]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
-    places = coded.indices.to_numpy(zero_copy_only=False)
-    word_ends = np.append(0, np.cumsum(sizes[places]))
+        coded = words.flatten().dictionary_encode()
+        split = parts(coded.dictionary)
+        of_parts = distinct_ids(split.flatten(), known)
+        tokens = pa.ListArray.from_arrays(of_parts.offsets.take(split.offsets), of_parts.values).take(coded.indices)
     offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return tokens.take(coded.indices).flatten().to_numpy(zero_copy_only=False), word_ends[offsets]
+    return tokens.flatten().to_numpy(zero_copy_only=False), tokens.offsets.to_numpy()[offsets]
