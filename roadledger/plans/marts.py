@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators import dedup, history, merge
+from roadledger.operators import dedup, history, merge, reports
 from roadledger.plans.warehouse import AS_OF, REPORT_TIME, Warehouse
 from roadledger.session import run_folder
 from roadledger.sinks.table_store import TableStore
@@ -149,3 +149,14 @@ def merge_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How each incident of the earliest snapshot fares against incident_state."""
     wh = Warehouse(spark, folder)
     return merge.merge_outcomes(wh.state, _first_snapshot(wh))
+
+
+def incident_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each incident unfolded: first and last seen, duration, versions, texts and places."""
+    wh = Warehouse(spark, folder)
+    return reports.incident_lifecycle(wh.staged_observations, wh.keyed_snapshot)
+
+
+def location_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Location cells ranked by incidents in each month, with the change from the month before."""
+    return reports.location_hotspots(Warehouse(spark, folder).keyed_current)

@@ -75,6 +75,9 @@ PULL_REQUESTS = _schema(
 
 CURSOR_STATE = _schema(("source_name", S), ("last_source_updated_at", TS), ("updated_at", TS))
 
+# Versions of source records, each with the time from which the live source returns it.
+SOURCE_CHANGES = _schema(("change_id", L), ("feed", S), ("row_id", S), ("updated_at", TS), ("published_at", TS), ("record", S))
+
 TABLES = {
     "incident_observations": OBSERVATION,
     "incident_state": STATE,
@@ -82,6 +85,7 @@ TABLES = {
     "landed_lines": LANDED_LINES,
     "pull_requests": PULL_REQUESTS,
     "cursor_state": CURSOR_STATE,
+    "source_changes": SOURCE_CHANGES,
 }
 
 OBSERVATION_COLUMNS = OBSERVATION.fieldNames()

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the six tables of one folder."""
+    """Lazy handles on the tables of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,6 +35,7 @@ class Tables:
             "lines": "landed_lines",
             "requests": "pull_requests",
             "cursors": "cursor_state",
+            "changes": "source_changes",
         }
         if name in alias:
             return read_table(self.spark, self.folder, alias[name])

@@ -28,6 +28,8 @@ CASES = {
     "merge_outcomes": sql.MERGE_OUTCOMES,
     "latest_observation_per_incident": sql.LATEST_OBSERVATION_PER_INCIDENT,
     "latest_snapshot": sql.LATEST_SNAPSHOT,
+    "incident_lifecycle": sql.INCIDENT_LIFECYCLE,
+    "location_hotspots": sql.LOCATION_HOTSPOTS,
 }
 
 
