@@ -38,6 +38,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_hash() -> Column:
+    """128 bits that stand for the whole text as stored."""
+    return F.unhex(F.md5(whole_text()))
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, so lost executors repeat nothing before it.
 
@@ -103,6 +108,21 @@ def with_row_results(docs: DataFrame, results: DataFrame, text_hash: Column, nam
     return joined.select(*docs.columns, F.explode(f"{name}_all").alias(name))
 
 
+def kept_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` (``doc_id``, ``text_hash``, ``kept``) keeps, with all their columns.
+
+    Ids may be NULL or repeated, so id and text together tell rows apart. Rows that
+    repeat both stay once, if one of them is kept.
+    """
+    texts = settled(judged.groupBy(F.col("doc_id").alias("judged_id"), F.col("text_hash").alias("judged_hash"))
+                    .agg(F.bool_or("kept").alias("stays"), F.count("*").alias("together")))
+    gone, keyed = texts.where(~F.col("stays")), docs.withColumn("judged_key", text_hash())
+    left = keyed.join(gone, matches(keyed, gone, {"doc_id": "judged_id", "judged_key": "judged_hash"}), "left_anti")
+    if not texts.where("stays AND together > 1").isEmpty():
+        left = left.dropDuplicates(["doc_id", "judged_key"])
+    return left.select(*docs.columns)
+
+
 class Memo(dict):
     """Results per distinct piece of text, computed in batches.
 

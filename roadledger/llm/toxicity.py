@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
-import pickle
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import WHITE, Memo, whole_text
-from roadledger.llm.labels import fit_logistic, fold, labelled_sample, probability
+from roadledger.llm.common import WHITE, settled, text_hash, whole_text, written
+from roadledger.llm.labels import fit_logistic, fold
 
 # Letters of a gram, with the marks of a word's begin and end.
 ORDER, BEGIN, END = 5, "^", "$"
@@ -22,6 +20,8 @@ DISCOUNT = 0.75
 # A word counts as evidence by how far its log-likelihood ratio exceeds this.
 MARGIN = 2.0
 CALIBRATION_FOLD = 4
+# Characters of the texts that look up their grams together.
+BLOCK_CHARS = 16_000_000
 
 
 def letters(texts: Column) -> Column:
@@ -33,105 +33,147 @@ def grams_of(word: str) -> Iterator[str]:
     return (marked[max(0, end - ORDER):end] for end in range(2, len(marked) + 1))
 
 
-def gram_counts(sample: DataFrame, limit: int) -> DataFrame:
-    """The most frequent letter grams: ``gram``, ``toxic``, ``ordinary`` (occurrences in texts of each class)."""
-    words = (sample.select("label", F.explode(letters(F.col("text"))).alias("word")).where("word != ''")
+def gram_counts(labelled: DataFrame) -> DataFrame:
+    """All letter grams: ``gram``, ``toxic``, ``ordinary`` (occurrences in texts of each class)."""
+    words = (labelled.select("label", F.explode(letters(F.col("text"))).alias("word")).where("word != ''")
              .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
     marked = words.withColumn("word", F.concat(F.lit(BEGIN), "word", F.lit(END)))
     ends = marked.withColumn("end", F.explode(F.sequence(F.lit(2), F.char_length("word"))))
     begin = F.greatest(F.col("end") - ORDER, F.lit(0))
     return (ends.groupBy(F.substring(F.col("word"), begin + 1, F.col("end") - begin).alias("gram"))
-            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).where("toxic + ordinary > 1")
-            .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(limit))
+            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-class SharedBackoff:
-    """Kneser-Ney probabilities of a letter after shorter contexts, from both classes together.
+def but_last(gram: str) -> Column:
+    return F.substring(F.col(gram), F.lit(1), F.char_length(gram) - 1)
 
-    A gram counts once for each different letter in front of it, not for each time
-    it occurs.
-    """
 
-    def __init__(self, grams: Iterable[str]):
-        self.counts, level = Counter(), set(grams)
-        while level:
-            shorter = Counter(gram[1:] for gram in level if len(gram) > 1)
-            level = {gram for gram in shorter if gram not in self.counts}
-            self.counts.update(shorter)
-        self.totals, self.kinds = Counter(), Counter()
-        for gram, n in self.counts.items():
-            self.totals[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
-        self.known = {"": 1 / max(1, self.kinds[""])}
-
-    def __call__(self, gram: str) -> float:
-        if gram not in self.known:
-            context, lower = gram[:-1], self(gram[1:])
-            total = self.totals[context]
-            self.known[gram] = ((max(self.counts[gram] - DISCOUNT, 0) + DISCOUNT * self.kinds[context] * lower) / total
-                                if total else lower)
-        return self.known[gram]
-
-
-def log_ratios(counts: Iterable[tuple[str, int, int]]) -> dict[str, float]:
-    """Log of toxic over ordinary probability of each gram's last letter after the others.
+def shared_backoff(grams: DataFrame) -> DataFrame:
+    """Kneser-Ney probability of each gram's last letter after a context shorter by one: ``gram``, ``lower``.
+
+    Both classes together give these. A gram counts once for each different letter
+    in front of it, not for each time it occurs.
+    """
+    length = F.char_length("gram")
+    endings = grams.select(F.explode(F.transform(F.sequence(F.lit(1), length), lambda at: F.substring(F.col("gram"), at, length))).alias("ending")).distinct()
+    fronts = settled(endings.where(F.char_length("ending") > 1).groupBy(F.expr("substring(ending, 2)").alias("ending")).agg(F.count("*").alias("fronts"))
+                     .withColumn("context", but_last("ending")))
+    contexts = fronts.groupBy(F.col("context").alias("of")).agg(F.sum("fronts").alias("total"), F.count("*").alias("kinds"))
+    steps = (fronts.join(contexts, F.col("context") == F.col("of"))
+             .select("ending", ((F.col("fronts") - DISCOUNT) / F.col("total")).alias("own"), (DISCOUNT * F.col("kinds") / F.col("total")).alias("rest")))
+    single = 1 / max(1, fronts.where("context = ''").count())
+    chains = grams.select("gram", F.explode(F.sequence(F.lit(1), length - 1)).alias("size")).withColumn("ending", F.expr("right(gram, size)"))
+    chained = chains.join(steps, "ending").groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("size", "own", "rest"))).alias("chain"))
+    return chained.select("gram", F.aggregate("chain", F.lit(single), lambda lower, step: step["own"] + step["rest"] * lower).alias("lower"))
+
+
+def log_ratios(grams: DataFrame) -> DataFrame:
+    """Log of toxic over ordinary probability of each gram's last letter after the others: ``gram``, ``ratio``.
 
     Each class has its own discounted counts and backs off to the shared ones. A
     gram seen in neither class backs off in both, which leaves the ratio of the
     backoff weights; it is stored under the context and a space.
     """
-    counts = list(counts)
-    shared = SharedBackoff(gram for gram, *_ in counts)
-    totals, kinds = [Counter(), Counter()], [Counter(), Counter()]
-    for gram, *seen in counts:
-        for c in (0, 1):
-            totals[c][gram[:-1]] += seen[c]
-            kinds[c][gram[:-1]] += seen[c] > 0
+    classes = ("toxic", "ordinary")
+    seen = [F.sum(c).alias(f"{c}_total") for c in classes] + [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes]
+    contexts = grams.groupBy(but_last("gram").alias("context")).agg(*seen)
+    for c in classes:
+        backoff = F.when(F.col(f"{c}_total") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_total")).otherwise(1.0)
+        contexts = contexts.withColumn(f"{c}_backoff", backoff)
+    contexts = settled(contexts)
 
-    def backoff(c: int, context: str) -> float:
-        return DISCOUNT * kinds[c][context] / totals[c][context] if totals[c][context] else 1.0
+    def likelihood(c: str) -> Column:
+        own = F.when(F.col(c) > 0, (F.col(c) - DISCOUNT) / F.col(f"{c}_total")).otherwise(0.0)
+        return own + F.col(f"{c}_backoff") * F.col("lower")
 
-    def likelihood(c: int, gram: str, n: int) -> float:
-        own = max(n - DISCOUNT, 0) / totals[c][gram[:-1]] if n else 0.0
-        return own + backoff(c, gram[:-1]) * shared(gram[1:])
+    known = grams.join(shared_backoff(grams), "gram").withColumn("context", but_last("gram")).join(contexts, "context")
+    unseen = contexts.select(F.concat("context", F.lit(" ")).alias("gram"), F.log(F.col("toxic_backoff") / F.col("ordinary_backoff")).alias("ratio"))
+    return known.select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")).unionAll(unseen)
 
-    ratios = {gram: math.log(likelihood(0, gram, toxic) / likelihood(1, gram, ordinary)) for gram, toxic, ordinary in counts}
-    contexts = {gram[:-1] for gram, *_ in counts}
-    return ratios | {context + " ": math.log(backoff(0, context) / backoff(1, context)) for context in contexts}
 
+LINE_WHITE = str.maketrans("\t\n\x0b\f\r", "     ")
 
-@lru_cache(maxsize=2)
-def word_evidence(model: bytes) -> Memo:
-    """Evidence of toxicity by word, kept for the life of a Python worker."""
-    ratios = pickle.loads(model)
 
-    def evidence(words: list[str]) -> Iterator[float]:
-        for word in words:
-            ratio = sum(ratios[gram] if gram in ratios else ratios.get(gram[:-1] + " ", 0.0) for gram in grams_of(word))
-            yield max(0.0, ratio - MARGIN) if word else 0.0
+def split_words(texts: Iterable[str]) -> Iterator[list[str]]:
+    for text in texts:
+        yield text.translate(LINE_WHITE).split(" ")
 
-    return Memo(evidence)
 
+def numbering() -> defaultdict[str, int]:
+    """Numbers from 0 on, given to strings as they are first looked up."""
+    numbers = defaultdict(int)
+    numbers.default_factory = numbers.__len__
+    return numbers
 
-def text_features(texts: Iterable[list[str]], model: bytes) -> np.ndarray:
-    """Evidence per word and per square root of the words, for texts given as words."""
-    known, sums = word_evidence(model), []
-    for words in texts:
-        known.learn(set(words))
-        sums.append((sum(map(known.__getitem__, words)), max(1, len(words))))
-    total, words = np.array(sums, float).reshape(-1, 2).T
-    return np.column_stack([np.log1p(10 * total / words), np.log1p(total / np.sqrt(words))])
 
+def packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype(np.int32).tobytes(), "zstd", asbytes=True)
 
-LINE_WHITE = str.maketrans("\t\n\x0b\f\r", "     ")
 
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.int32) if data else np.zeros(0, np.int32)
 
-def split_words(texts: Iterable[str]) -> Iterator[list[str]]:
-    for text in texts:
-        yield text.translate(LINE_WHITE).split(" ")
 
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """Documents in blocks, with words and grams as numbers that hold within the block.
+
+    ``words`` has the words of all documents one after the other (``sizes``: how many
+    each has), in order of number and as differences, which compress well.
+    ``spellings`` has the grams of all words likewise (``lengths``), and ``contexts``
+    the entry of ``grams`` to use for each gram that no labelled text has.
+    """
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_grams: int = 400_000) -> DataFrame:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            block_of = np.cumsum([len(text) for text in texts]) // BLOCK_CHARS
+            starts = np.flatnonzero(np.append(True, block_of[1:] != block_of[:-1])).tolist() if texts else []
+            for begin, end in zip(starts, [*starts[1:], len(texts)], strict=True):
+                split = list(split_words(texts[begin:end]))
+                vocabulary = sorted(set(chain.from_iterable(split)))
+                number, grams = dict(zip(vocabulary, range(len(vocabulary)), strict=True)), numbering()
+                words = np.concatenate([np.sort(np.fromiter(map(number.__getitem__, text), np.int32, len(text))) for text in split])
+                spellings = [[grams[gram] for gram in grams_of(word)] if word else [] for word in vocabulary]
+                contexts = [grams[gram[:-1] + " "] for gram in list(grams)]
+                numbers = {"sizes": list(map(len, split)), "words": np.diff(words, prepend=0), "lengths": list(map(len, spellings)),
+                           "spellings": list(chain.from_iterable(spellings)), "contexts": contexts}
+                columns = {c: batch[c].slice(begin, end - begin) for c in ("doc_id", "held_out", "text_hash")} | {"grams": pa.array(list(grams), pa.string())}
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
+                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([packed(np.array(n))], pa.binary()) for n in numbers.values())], [*columns, *numbers])
+
+    texts = docs.select("doc_id", (fold() == 0).alias("held_out"), text_hash().alias("text_hash"), F.lower(whole_text()).alias("text"))
+    schema = texts.select(*[F.array(c).alias(c) for c in ("doc_id", "held_out", "text_hash")], F.array(F.lit("")).alias("grams"),
+                          *[F.lit(b"").alias(c) for c in ("sizes", "words", "lengths", "spellings", "contexts")]).schema
+    return written(texts.mapInArrow(spell, schema).withColumn("block", F.monotonically_increasing_id()), "toxicity_blocks")
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of as many of the ``values`` in turn as ``sizes`` says."""
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, len(sizes))
+
+
+def text_features(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Evidence per word and per square root of the words: ``doc_id``, ``held_out``, ``text_hash``, ``a``, ``b``."""
+    blocks = in_blocks(docs)
+    wanted = blocks.select("block", F.posexplode("grams").alias("at", "gram"))
+    found = wanted.join(ratios, "gram").select(F.col("block").alias("of_block"), "at", F.col("ratio").cast("float").alias("ratio"))
+
+    def features(block: pa.Table, found: pa.Table) -> pa.Table:
+        rows = [block[c].combine_chunks().flatten() for c in ("doc_id", "held_out", "text_hash")]
+        sizes, words, lengths, spellings, contexts = (unpacked(block[c][0].as_py()) for c in ("sizes", "words", "lengths", "spellings", "contexts"))
+        ratio = np.full(block["n_grams"][0].as_py(), np.nan)
+        ratio[found["at"].to_numpy()] = found["ratio"].to_numpy()
+        ratio = np.where(np.isnan(ratio[:len(contexts)]), np.nan_to_num(ratio[contexts]), ratio[:len(contexts)])
+        evidence = np.maximum(0, sums(ratio[spellings], lengths) - MARGIN)
+        total = sums(evidence[np.cumsum(words)], sizes)
+        return pa.table([*rows, np.log1p(10 * total / sizes), np.log1p(total / np.sqrt(sizes))], ["doc_id", "held_out", "text_hash", "a", "b"])
+
+    schema = docs.select("doc_id", F.lit(True).alias("held_out"), F.lit(b"").alias("text_hash"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b")).schema
+    numbered = blocks.withColumn("n_grams", F.size("grams")).drop("grams")
+    return numbered.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(features, schema)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 5_000) -> DataFrame:
     """How likely each whole text is toxic: ``doc_id``, ``held_out``, ``score``, ``predicted``.
 
     Two Kneser-Ney models of the letters in words, one of toxic and one of ordinary
@@ -140,32 +182,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     by is set against its length, and a logistic model turns that into ``score``;
     ``predicted`` is 1 from 0.5 on.
 
-    Everything learned comes from a random draw of at most ``max_labelled`` labelled
-    documents outside the held-out fold (four fifths of the rest for the language
-    models, whose ``max_grams`` most frequent grams are kept, one for the logistic
-    model). All documents are scored. NULL text counts as empty and gets the score
-    of a text without evidence; without labels of both kinds every score is 0.
-    """
-    sample = labelled_sample(docs, labels, "toxic", max_labelled)
-    counts = gram_counts(sample.where(F.col("fold") != CALIBRATION_FOLD), max_grams).collect()
-    model = pickle.dumps(log_ratios((row.gram, row.toxic, row.ordinary) for row in counts))
+    The language models count every gram of all labelled documents outside the
+    held-out fold, but for a random draw of at most ``max_calibration`` from one
+    other fold: the logistic model is fitted to those, and needs texts that the
+    language models haven't seen. The counts stay a distributed table. Documents
+    look their grams up in blocks, so that common grams are joined once per block.
 
-    def sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = text_features(split_words(batch["text"].to_pylist()), model)
-            yield pa.RecordBatch.from_arrays([batch["label"], *map(pa.array, features.T)], ["label", "a", "b"])
+    All documents are scored, by their text alone. NULL text counts as empty and gets the score of a text
+    without evidence; without labels of both kinds every score is 0.
+    """
+    return text_scores(docs, labels, max_calibration).drop("text_hash")
 
-    texts = sample.where(F.col("fold") == CALIBRATION_FOLD).select("label", F.lower("text").alias("text"))
-    known = np.array([tuple(row) for row in texts.mapInArrow(sample_features, "label int, a double, b double").collect()], float).reshape(-1, 3)
-    both = len(set(known[:, 0])) == 2
-    weights = fit_logistic(known[:, 1:], known[:, 0], penalty=0.01) if both else np.array([0.0, 0.0, -30.0])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = text_features(split_words(batch["text"].to_pylist()), model)
-            scores = probability(features @ weights[:-1] + weights[-1])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(scores)], ["doc_id", "held_out", "score"])
+def text_scores(docs: DataFrame, labels: DataFrame, max_calibration: int = 5_000) -> DataFrame:
+    """What :func:`score_toxicity` returns, with the ``text_hash`` of each document."""
+    usable = labels.where((fold() != 0) & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("label"))
+    drawn = settled(usable.where(fold() == CALIBRATION_FOLD).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_calibration))
+    counted = usable.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
+    texts = docs.where(fold() != 0).select("doc_id", whole_text().alias("text"))
+    features = settled(text_features(docs, settled(log_ratios(settled(gram_counts(texts.join(counted, "doc_id")))))))
 
-    whole = docs.select("doc_id", (fold() == 0).alias("held_out"), F.lower(whole_text()).alias("text"))
-    schema = whole.select("doc_id", "held_out", F.lit(0.0).alias("score")).schema
-    return whole.mapInArrow(scored, schema).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    known = np.array([tuple(row) for row in features.join(F.broadcast(drawn), "doc_id").select("label", "a", "b").collect()], float).reshape(-1, 3)
+    both = len(set(known[:, 0])) == 2
+    a, b, constant = (fit_logistic(known[:, 1:], known[:, 0], penalty=0.01) if both else np.array([0.0, 0.0, -30.0])).tolist()
+    evidence = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), a * F.col("a") + b * F.col("b") + constant))
+    return features.select("doc_id", "text_hash", "held_out", (1 / (1 + F.exp(-evidence))).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
