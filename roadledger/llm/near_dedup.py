@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import Memo, matches, settled, whole_text
+from roadledger.llm.common import Memo, kept_rows, settled, text_hash, whole_text
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -114,7 +114,7 @@ def aligned(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (a hash of the words), ``n`` shingles and the sketch ``keys`` of every document."""
+    """``doc_id``, ``text_hash``, ``content`` (a hash of the words), ``n`` shingles and the sketch ``keys`` of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,23 +125,23 @@ def sketched(docs: DataFrame) -> DataFrame:
                 contents.append(blake2b(" ".join(words).encode(errors="replace"), digest_size=16).digest())
                 sizes.append(len(runs))
                 keys.append(order_sketches(runs))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(contents, pa.binary()), pa.array(sizes, pa.int64()),
-                                              pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "content", "n", "keys"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(contents, pa.binary()), pa.array(sizes, pa.int64()),
+                                              pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_hash", "content", "n", "keys"])
 
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    schema = texts.select("doc_id", F.lit(b"").alias("content"), F.lit(0).cast("long").alias("n"), F.array(F.lit(0).cast("long")).alias("keys")).schema
+    texts = docs.select("doc_id", text_hash().alias("text_hash"), whole_text().alias("text"))
+    schema = texts.select("doc_id", "text_hash", F.lit(b"").alias("content"), F.lit(0).cast("long").alias("n"), F.array(F.lit(0).cast("long")).alias("keys")).schema
     return texts.mapInArrow(sketch, schema)
 
 
 def with_shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``runs`` (the shingles) of the documents in ``ids``."""
+    """``id`` and ``runs`` (the shingles) of the texts in ``ids`` (``id``, ``text_hash``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = pa.array([shingles(words_of(text)).view(np.int64) for text in batch["text"].to_pylist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["id"], runs], ["id", "runs"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), whole_text().alias("text")).join(ids, "id", "left_semi")
+    texts = docs.select(text_hash().alias("text_hash"), whole_text().alias("text")).join(ids, "text_hash").select("id", "text")
     return texts.mapInArrow(run, texts.select("id", F.array(F.lit(0).cast("long")).alias("runs")).schema).dropDuplicates(["id"])
 
 
@@ -226,19 +226,27 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     every text left in a group has been compared with the rest or is in one class
     with it.
 
-    ``class_id`` is the smallest id of the class, and that document is ``kept``. NULL
-    text counts as empty, and all texts without words are one class. Documents
-    without an id join the class of texts with the same words; failing that their
-    class is NULL and they are kept. Returns one row per row of ``docs``.
+    ``class_id`` is the smallest id of the class, NULL if none of its documents has
+    one. One document of each class is ``kept``, with that id. NULL text counts as
+    empty, and all texts without words are one class. Returns one row per row of
+    ``docs``.
     """
-    all_docs = settled(sketched(docs))
-    texts = all_docs.groupBy("content").agg(F.min(F.struct("doc_id", "n", "keys")).alias("t")).where("t.doc_id IS NOT NULL")
-    groups = texts.select(F.col("t.doc_id").alias("id"), F.col("t.n").alias("n"), F.explode("t.keys").alias("key"))
+    return judged_copies(docs).select("doc_id", "class_id", "kept")
+
+
+def judged_copies(docs: DataFrame) -> DataFrame:
+    """What :func:`find_near_copies` returns, with the ``text_hash`` of each document.
+
+    Texts go by the number of one of their rows, as ids may be NULL or repeated.
+    """
+    all_docs = settled(sketched(docs).withColumn("row", F.monotonically_increasing_id()))
+    texts = all_docs.groupBy("content").agg(F.min(F.struct("row", "n", "keys", "text_hash")).alias("t"))
+    groups = texts.select(F.col("t.row").alias("id"), F.col("t.n").alias("n"), F.explode("t.keys").alias("key"))
     shared = groups.groupBy("key").agg(F.count("*").alias("together")).where("together > 1")
     members = settled(groups.join(shared, "key"))
     central = members.groupBy("id").agg(F.sum("together").alias("weight"))
     waiting = settled(members.join(central, "id").select("key", "id", "n", "weight", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("place")))
-    runs = settled(with_shingles(docs, central.select("id")))
+    runs = settled(with_shingles(docs, all_docs.select(F.col("row").alias("id"), "text_hash").join(central, "id", "left_semi")))
     classes, leaders_each = None, 1
     while not waiting.isEmpty():
         row = F.struct("weight", "id", "n", "class_id", "place")
@@ -258,16 +266,16 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
             rest = by_rare_shingles(still_apart(rest), runs)
         waiting, leaders_each = settled(still_apart(rest)), leaders_each * 8
         runs = settled(runs.join(waiting.select("id").distinct(), "id", "left_semi"))
-    named = texts.select("content", F.col("t.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("class_id"), F.col("row").alias("kept_row"))).alias("first")
+    named = all_docs.groupBy("content").agg(F.min("row").alias("id"), first)
     if classes is not None:
-        named = named.join(classes, "id", "left").select("content", F.coalesce("class_id", "id").alias("class_id"))
-    else:
-        named = named.select("content", F.col("id").alias("class_id"))
-    return (all_docs.select("doc_id", "content").join(named, "content", "left")
-            .select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
+        named = settled(named.join(classes, "id", "left").select("content", "first", F.coalesce("class_id", "id").alias("class")))
+        firsts = named.groupBy("class").agg(F.min("first").alias("class_first"))
+        named = named.join(firsts, "class").select("content", F.col("class_first").alias("first"))
+    return (all_docs.select("doc_id", "text_hash", "row", "content").join(named, "content")
+            .select("doc_id", "text_hash", "first.class_id", (F.col("row") == F.col("first.kept_row")).alias("kept")))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each class, with all its columns."""
-    gone = find_near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, matches(docs, gone, {"doc_id": "gone_id"}), "left_anti")
+    return kept_rows(docs, judged_copies(docs).select("doc_id", "text_hash", "kept"))
