@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.llm import exact_dedup, near_dedup, packing, source_mix, toxicity
-from roadledger.llm.common import matches, stored, with_package
+from roadledger.llm.common import stored, text_hash, with_package
 from roadledger.llm.queries import tokenizer_file
 from roadledger.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
-    scores = toxicity.score_toxicity(docs, stored(with_package(spark), sf_dir, "labels"))
-    toxic = scores.where("predicted = 1").select(scores["doc_id"].alias("toxic_id")).distinct()
-    return docs.join(toxic, matches(docs, toxic, {"doc_id": "toxic_id"}), "left_anti")
+    """Documents whose text the toxicity model doesn't reject."""
+    scores = toxicity.text_scores(docs, stored(with_package(spark), sf_dir, "labels"))
+    toxic = scores.where("predicted = 1").select("text_hash").distinct()
+    return docs.withColumn("text_hash", text_hash()).join(toxic, "text_hash", "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import WHITE, matches, settled, whole_text
+from roadledger.llm.common import WHITE, kept_rows, matches, settled, text_hash, whole_text
 
 
 def content_hash(text: Column) -> Column:
@@ -33,9 +33,15 @@ def find_copies(docs: DataFrame, content_key: Callable[[Column], Column] = conte
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``,
     ``kept``, ``text_sha256`` (of the content).
     """
+    return (grouped_copies(docs, content_key)
+            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+
+
+def grouped_copies(docs: DataFrame, content_key: Callable[[Column], Column] = content_hash) -> DataFrame:
+    """What :func:`find_copies` is made from, with the ``text_hash`` of each document and ``keep_hash``, that of the one to keep."""
     content = F.regexp_replace(whole_text(), f"[{WHITE}]+", "")
     keyed = settled(docs.select("doc_id", content_key(content).alias("key"), F.sha2(content, 256).alias("text_sha256"),
-                                F.char_length(whole_text()).alias("n_chars")))
+                                F.char_length(whole_text()).alias("n_chars"), text_hash().alias("text_hash")))
     repeated = keyed.groupBy("key").count().where("count > 1").select(F.col("key").alias("repeated_key"))
     suspects = keyed.join(repeated, keyed["key"] == repeated["repeated_key"]).select(F.col("doc_id").alias("suspect_id")).distinct()
     compared = docs.select("doc_id", content.alias("content"))
@@ -45,20 +51,16 @@ def find_copies(docs: DataFrame, content_key: Callable[[Column], Column] = conte
                       .where("first != last").select(F.col("key").alias("clash_key")))
     if not clashes.isEmpty():
         exact = docs.select("doc_id", content_key(content).alias("key"), F.sha2(content, 256).alias("text_sha256"),
-                            F.char_length(whole_text()).alias("n_chars"), F.encode(content, "UTF-8").alias("content"))
+                            F.char_length(whole_text()).alias("n_chars"), text_hash().alias("text_hash"), F.encode(content, "UTF-8").alias("content"))
         keyed = (exact.join(clashes, exact["key"] == clashes["clash_key"], "left")
                  .withColumn("key", F.when(F.col("clash_key").isNull(), F.col("key")).otherwise(F.concat("key", "content")))
                  .drop("clash_key", "content"))
-    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("id")))
-    groups = keyed.groupBy(F.col("key").alias("group_key")).agg(best["id"].alias("keep_id"), F.count("*").alias("group_size"))
-    return (keyed.join(groups, keyed["key"] == groups["group_key"])
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    groups = keyed.groupBy(F.col("key").alias("group_key")).agg(best["id"].alias("keep_id"), best["hash"].alias("keep_hash"), F.count("*").alias("group_size"))
+    return keyed.join(groups, keyed["key"] == groups["group_key"])
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`find_copies` keeps, with all their columns; fully repeated rows once."""
-    copies = settled(find_copies(docs))
-    gone = copies.where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
-    left = docs.join(gone, matches(docs, gone, {"doc_id": "gone_id"}), "left_anti")
-    repeats = copies.where("kept").groupBy("doc_id").count().where("count > 1")
-    return left if repeats.isEmpty() else left.dropDuplicates()
+    """One document of each content, with all its columns: the one that :func:`find_copies` names, also where ids are NULL or repeated."""
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_hash") == F.col("keep_hash"))
+    return kept_rows(docs, grouped_copies(docs).select("doc_id", "text_hash", kept.alias("kept")))
