@@ -6,6 +6,8 @@ import os
 from collections.abc import Callable, Collection, Iterable, Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,6 +125,22 @@ def kept_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
     return left.select(*docs.columns)
 
 
+def with_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """The texts with each byte of their UTF-8 replaced as ``table`` says, which may map ASCII to ASCII only."""
+    _, offsets, data = texts.buffers()
+    changed = pa.py_buffer((data.to_pybytes() if data else b"").translate(table))
+    return pa.StringArray.from_buffers(len(texts), offsets, changed, offset=texts.offset) if len(texts) else texts
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits, compressed."""
+    return pa.compress(numbers.astype(np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.int32) if data else np.zeros(0, np.int32)
+
+
 class Memo(dict):
     """Results per distinct piece of text, computed in batches.
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm import (
-    exact_dedup, near_dedup, packing, quality_classifier, quality_rules, source_mix, token_counts, toxicity, url_filter,
+    exact_dedup, lexical_search, near_dedup, packing, prefix_trie, quality_classifier, quality_rules, secret_scan, source_mix, token_counts, toxicity,
+    url_filter,
 )
 from roadledger.llm.common import stored, with_package
 
@@ -68,3 +69,20 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other."""
     return near_dedup.find_near_copies(stored(with_package(spark), folder, "documents"))
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents match each benchmark item's words best."""
+    return lexical_search.search_documents(stored(with_package(spark), folder, "documents"), stored(spark, folder, "benchmark"))
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold credentials."""
+    found = secret_scan.scan_secrets(stored(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, number=number: s["kind"] == number)).cast("long").alias(f"n_{kind}") for number, kind in enumerate(secret_scan.FORMS)]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"), secret_scan.listed("spans").alias("spans"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """How conversations branch from common beginnings, and what reading those once would save."""
+    return prefix_trie.prefix_trie(stored(with_package(spark), folder, "conversations"))
