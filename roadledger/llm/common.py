@@ -48,14 +48,15 @@ def text_hash() -> Column:
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, so lost executors repeat nothing before it.
 
-    Its shuffle files are removed then, as nothing reads them again.
+    Its shuffle files are removed then, as nothing reads them again. Spark takes
+    that setting from when a DataFrame is made, hence the ``select``.
     """
     conf = df.sparkSession.conf
     work_root(df.sparkSession)
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return df.checkpoint()
+        return df.select("*").checkpoint()
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
