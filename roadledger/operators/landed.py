@@ -86,24 +86,19 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Per non-blank line: the observation columns, file_name, line_no and ``reason`` (NULL when good)."""
+    readers = {"string": J.string, "timestamp": lambda v: parse_iso(J.string(v)),
+               "double": lambda v: F.try_variant_get(v, "$", "double"), "long": lambda v: F.try_variant_get(v, "$", "bigint")}
+    columns = [readers[f.dataType.typeName()](_value(f.name)).alias(f.name) for f in OBSERVATION.fields]
+    return line_verdicts(lines).select(*columns, "file_name", "line_no", "reason")
+
+
 def accepted_rows(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """The observation rows of accepted files, repeats kept, plus ``file_name``."""
     verdicts = file_verdicts(lines) if verdicts is None else verdicts
     good = verdicts.where(F.col("accepted")).select("file_name")
-    parsed = line_verdicts(lines.join(good, "file_name", "left_semi"))
-    cols = []
-    for f in OBSERVATION.fields:
-        v = _value(f.name)
-        kind = f.dataType.typeName()
-        if kind == "string":
-            cols.append(J.string(v).alias(f.name))
-        elif kind == "timestamp":
-            cols.append(parse_iso(J.string(v)).alias(f.name))
-        elif kind == "double":
-            cols.append(F.try_variant_get(v, "$", "double").alias(f.name))
-        else:
-            cols.append(F.try_variant_get(v, "$", "bigint").alias(f.name))
-    return parsed.select(*cols, "file_name")
+    return typed_lines(lines.join(good, "file_name", "left_semi")).select(*OBSERVATION.fieldNames(), "file_name")
 
 
 def load_id_of(file_name: Column) -> Column:

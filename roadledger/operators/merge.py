@@ -33,9 +33,13 @@ _LONG_MAX = 9_223_372_036_854_775_807
 _PAYLOAD = [c for c in OBSERVATION_COLUMNS if c not in ("incident_id", "snapshot_id")]
 # Within one snapshot: greatest change time (NULL last), then version (NULL last),
 # then the remaining columns, so full ties resolve the same way every time.
-_PICK = ("max(struct(source_updated_at IS NOT NULL AS _has_u, source_updated_at AS _by_u, "
-         "source_version IS NOT NULL AS _has_v, source_version AS _by_v, "
-         + ", ".join(f"`{c}`" for c in _PAYLOAD) + ")) AS _w")
+def _pick(*more: str) -> str:
+    return ("max(struct(source_updated_at IS NOT NULL AS _has_u, source_updated_at AS _by_u, "
+            "source_version IS NOT NULL AS _has_v, source_version AS _by_v, "
+            + ", ".join(f"`{c}`" for c in (*_PAYLOAD, *more)) + ")) AS _w")
+
+
+_PICK = _pick()
 _LINEAGE = {"last_snapshot_id": "snapshot_id", "last_snapshot_ts": "_w.snapshot_ts",
             "last_run_type": "_w.run_type", "last_query_name": "_w.query_name"}
 _STATE_PAYLOAD = ", ".join(f"`{c}`" for c in STATE_COLUMNS if c != "incident_id")
@@ -68,6 +72,11 @@ def merge_current(state: DataFrame, observations: DataFrame, loaded_at: Column |
         picked = picked.withColumn("_stamp", F.col("_w.snapshot_ts"))
     else:
         picked = picked.withColumn("_stamp", loaded_at.cast("timestamp"))
+    return _winners(state, picked).select(*STATE_COLUMNS)
+
+
+def _winners(state: DataFrame, picked: DataFrame) -> DataFrame:
+    """The state rows and snapshot picks that win, with ``from_log``: whether a pick won."""
     lineage = dict(_LINEAGE, loaded_at="_stamp")
     picks = picked.selectExpr(
         "incident_id",
@@ -80,9 +89,27 @@ def merge_current(state: DataFrame, observations: DataFrame, loaded_at: Column |
         "incident_id",
         *[f"CASE WHEN _timed IS NOT NULL THEN _timed.`{c}` ELSE _untimed.`{c}` END AS `{c}`"
           for c in STATE_COLUMNS if c != "incident_id"],
+        "CASE WHEN _timed IS NOT NULL THEN _timed._from_source ELSE _untimed._from_source END = 1 AS from_log",
     )
 
 
+def merge_in_any_order(state: DataFrame, observations: DataFrame) -> DataFrame:
+    """Merge ``observations`` into a state that was built up by earlier calls, in whatever order they came.
+
+    ``state`` has the column ``from_log``, false for the rows it began with, and
+    ``observations`` the time ``loaded_at`` at which each row is loaded. Rows merged
+    before take part as observations of their own snapshot again. Their precedence
+    is then the same as if all had been merged together, so neither the order of
+    snapshots nor a split within one changes the result; merging rows again
+    changes nothing.
+    """
+    again = {"snapshot_id": "last_snapshot_id", "snapshot_ts": "last_snapshot_ts", "run_type": "last_run_type", "query_name": "last_query_name"}
+    earlier = state.where("from_log").select(*[F.col(again.get(c, c)).alias(c) for c in OBSERVATION_COLUMNS], "loaded_at")
+    rows = earlier.unionByName(observations.select(*OBSERVATION_COLUMNS, F.col("loaded_at").cast("timestamp").alias("loaded_at")))
+    picked = rows.groupBy("incident_id", "snapshot_id").agg(F.expr(_pick("loaded_at"))).withColumn("_stamp", F.col("_w.loaded_at"))
+    return _winners(state.where("NOT from_log"), picked)
+
+
 _TIES = ", ".join(f"`{c}`" for c in STATE_COLUMNS[1:13])
 _ONE_PAYLOAD = ", ".join(f"`{c}`" for c in STATE_COLUMNS[1:])
 # One snapshot against the state in a single aggregation. Rows with a change time:

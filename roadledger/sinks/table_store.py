@@ -53,6 +53,21 @@ class FileSystem:
             stream.close()
 
 
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._p(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a new file whose whole text appears at once."""
+        folder, name = path.rsplit("/", 1)
+        self.write_text(f"{folder}/.{name}", text)
+        if not self._fs.rename(self._p(f"{folder}/.{name}"), self._p(path)):
+            raise FileExistsError(path)
+
+
 class TableStore:
     """Named, versioned tables under one root folder."""
 

@@ -1,4 +1,4 @@
-"""Helpers shared by the streams: table folders as file streams, progress notes."""
+"""Helpers shared by the streams: table folders as file streams, runs to their end."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roadledger.sinks.table_store import FileSystem
-
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
@@ -29,16 +27,3 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
-
-class Progress:
-    """Notes of finished micro-batches, so a batch replayed after a restart is skipped."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.fs = FileSystem(spark, folder)
-        self.folder = folder
-
-    def done(self, batch_id: int) -> bool:
-        return self.fs.exists(f"{self.folder}/{batch_id:012d}")
-
-    def mark(self, batch_id: int, note: str = "") -> None:
-        self.fs.write_text(f"{self.folder}/{batch_id:012d}", note)

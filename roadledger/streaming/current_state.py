@@ -1,10 +1,10 @@
 """Keep the current state up to date from the observation log read as a stream.
 
-Each micro-batch is merged into the latest state version with the merge rule
-applied to all of its snapshots at once; the merge is a maximum under a fixed
-precedence, so how snapshots are grouped into batches does not change the
-result, and late or repeated rows are settled by precedence, never dropped.
-Rows a batch writes are stamped with the batch's latest snapshot time.
+Each micro-batch is merged into the state table, and only the buckets of its
+incidents are rewritten. The table remembers which rows came from the log, so the
+result doesn't depend on the order in which snapshots, or parts of them, arrive.
+A batch repeated after a restart changes nothing. Rows that a batch writes are
+stamped with the batch's latest snapshot time.
 """
 
 from __future__ import annotations
@@ -12,30 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.merge import merge_current
-from roadledger.schemas import OBSERVATION, STATE
-from roadledger.sinks.table_store import TableStore
-from roadledger.streaming.common import Progress, run_to_end, table_stream
+from roadledger.schemas import OBSERVATION
+from roadledger.sinks.bucketed_table import StateTable
+from roadledger.streaming.common import run_to_end, table_stream
 
 
 def maintain_current_state(spark: SparkSession, source_folder: str, initial_state: DataFrame, root: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Run the stream over ``incident_observations`` files in ``source_folder``; return the state."""
-    tables = TableStore(spark, f"{root}/tables")
-    progress = Progress(spark, f"{root}/progress")
-    if not tables.exists("incident_current"):
-        tables.write("incident_current", initial_state)
+    state = StateTable(spark, f"{root}/incident_current")
+    if not state.exists():
+        state.begin(initial_state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if progress.done(batch_id):
-            return
         stamp = batch.agg(F.max("snapshot_ts")).collect()[0][0]
         if stamp is not None:
-            current = tables.read("incident_current", STATE, STATE.fieldNames())
-            merged = merge_current(current, batch, loaded_at=F.lit(stamp).cast("timestamp"))
-            tables.write("incident_current", merged)
-        progress.mark(batch_id)
-
-    stream = table_stream(spark, source_folder, "incident_observations", OBSERVATION, files_per_batch)
-    run_to_end(stream, handle, f"{root}/checkpoint")
-    return tables.read("incident_current", STATE, STATE.fieldNames())
+            state.merge(batch.withColumn("loaded_at", F.lit(stamp)))
+
+    run_to_end(table_stream(spark, source_folder, "incident_observations", OBSERVATION, files_per_batch), handle, f"{root}/checkpoint")
+    return state.read()

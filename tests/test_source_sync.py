@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -76,3 +76,45 @@ def test_sync_loads_once_and_moves_cursors_forward(spark):
         newest[r.feed] = max(r.watermark_after, newest.get(r.feed, r.watermark_after))
     assert after == {name: max(filter(None, (before.get(name), newest.get(name))), default=None) for name in {*before, *newest}}
     assert not source_sync.apply_pulls(lake, runs, observed.where("false"))
+
+
+def cursor_replay(versions, cursors, days):
+    """One pull after the other: (pulled_at, feed) -> (status, rows, bound, cursor after), and the change ids taken."""
+    pulls, cursors, taken_ids = {}, dict(cursors), []
+    for at in days:
+        newest = {}
+        for v in versions:
+            key = (v.feed, v.row_id)
+            if v.published_at <= at and (key not in newest or (v.updated_at, v.change_id) > (newest[key].updated_at, newest[key].change_id)):
+                newest[key] = v
+        for feed in {v.feed for v in versions}:
+            cursor = cursors.get(feed)
+            since = cursor and cursor - timedelta(minutes=5)
+            taken = [v for v in newest.values() if since and v.feed == feed and v.updated_at >= since]
+            status = "failed" if not since or any(not v.valid for v in taken) else "loaded" if taken else "empty"
+            if status == "loaded":
+                cursors[feed] = max(cursor, *(v.updated_at for v in taken))
+                taken_ids += [(at, v.change_id) for v in taken]
+            pulls[at, feed] = (status, None if status == "failed" else len(taken), since, cursors.get(feed))
+    return pulls, taken_ids
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_pulls_from_cursors_match_a_replay_and_resume(spark, scale):
+    folder = data_dir(scale)
+    changes = Tables(configure(spark), folder).changes
+    versions = L.with_source_record(changes).select("change_id", "feed", "row_id", "updated_at", "published_at", "valid").collect()
+    lake = source_sync.Lake.seeded(spark, folder, source_sync.run_folder(spark, "test_cursor_sync"))
+    before = {r.source_name: r.last_source_updated_at for r in lake.cursors().collect()}
+    days = [datetime(2026, 1, 2) + timedelta(days=d) for d in range(30)]
+    expected, taken = cursor_replay(versions, before, days)
+    assert {status for status, *_ in expected.values()} >= {"failed", "loaded"}
+    got = {}
+    # The second half is a new run, which goes on from the cursors that the first one stored.
+    for part in (days[:11], days[11:]):
+        runs = source_sync.pull_from_cursors(lake, changes, *(d.replace(tzinfo=timezone.utc) for d in (part[0], part[-1])))
+        got |= {(r.pulled_at, r.feed): (r.status, r.rows, r.watermark_before, r.cursor_after) for r in runs.collect()}
+    assert got == expected
+    assert lake.observations.read().count() == len(taken)
+    after = {r.source_name: r.last_source_updated_at for r in lake.cursors().collect()}
+    assert all(after.get(feed) == cursor for (at, feed), (*_, cursor) in expected.items() if at == days[-1])
