@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -85,8 +85,9 @@ def aligned(a: np.ndarray, b: np.ndarray) -> bool:
 
     With ``m`` matched pairs the similarity is ``m / (len(a) + len(b) - m)``. The
     similarity asked for bounds how many shingles may stay unmatched, and thus how
-    far a match can lie off the diagonal: only that band is aligned. Its rows are
-    processed as bits of one integer each (a longest common subsequence).
+    far a match can lie off the diagonal: only that band is aligned. A shingle is found
+    once in a text, so the best alignment is the longest run of matches whose places
+    rise in both.
     """
     total = len(a) + len(b)
     needed = SIMILARITY / (1 + SIMILARITY) * total - 1e-9
@@ -100,17 +101,16 @@ def aligned(a: np.ndarray, b: np.ndarray) -> bool:
     differ = np.flatnonzero(a[len(a) - shorter:][::-1] != b[len(b) - shorter:][::-1])
     tail = int(differ[0]) if len(differ) else shorter
     a, b = a[:len(a) - tail], b[:len(b) - tail]
-    width = int(total - 2 * needed) + 1
-    places: dict[int, int] = defaultdict(int)
-    for i, run in enumerate(a.tolist()):
-        places[run] |= 1 << i
-    everything = (1 << len(a)) - 1
-    open_bits, band = everything, (1 << (2 * width + 1)) - 1
-    for j, run in enumerate(b.tolist()):
-        if run in places:
-            hit = open_bits & places[run] & (band << (j - width) if j >= width else band >> (width - j))
-            open_bits = ((open_bits + hit) | (open_bits - hit)) & everything
-    return head + tail + len(a) - open_bits.bit_count() >= needed
+    if not len(a) or not len(b):
+        return head + tail >= needed
+    width, order = int(total - 2 * needed) + 1, np.argsort(a)
+    found = order[np.minimum(np.searchsorted(a, b, sorter=order), len(a) - 1)]
+    matched = (a[found] == b) & (np.abs(found - np.arange(len(b))) <= width)
+    ends: list[int] = []  # the smallest last place of a rising run of each length
+    for place in found[matched].tolist():
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return head + tail + len(ends) >= needed
 
 
 def sketched(docs: DataFrame) -> DataFrame:
