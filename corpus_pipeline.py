@@ -8,6 +8,7 @@ repeats the work of earlier ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.llm import exact_dedup, near_dedup, packing, source_mix, toxicity
 from roadledger.llm.common import stored, text_hash, with_package
@@ -18,8 +19,8 @@ from roadledger.session import run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text the toxicity model doesn't reject."""
     scores = toxicity.text_scores(docs, stored(with_package(spark), sf_dir, "labels"))
-    toxic = scores.where("predicted = 1").select("text_hash").distinct()
-    return docs.withColumn("text_hash", text_hash()).join(toxic, "text_hash", "left_anti").select(*docs.columns)
+    toxic = scores.where("predicted = 1").select(F.col("text_hash").alias("toxic_hash")).distinct()
+    return docs.join(toxic, text_hash() == F.col("toxic_hash"), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
