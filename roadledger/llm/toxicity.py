@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import WHITE, settled, text_hash, whole_text, written
+from roadledger.llm.common import packed, settled, text_hash, unpacked, whole_text, with_bytes, written
 from roadledger.llm.labels import fit_logistic, fold
 
 # Letters of a gram, with the marks of a word's begin and end.
@@ -20,28 +19,10 @@ DISCOUNT = 0.75
 # A word counts as evidence by how far its log-likelihood ratio exceeds this.
 MARGIN = 2.0
 CALIBRATION_FOLD = 4
-# Characters of the texts that look up their grams together.
-BLOCK_CHARS = 16_000_000
-
-
-def letters(texts: Column) -> Column:
-    return F.split(F.lower(texts), f"[{WHITE}]+")
-
-
-def grams_of(word: str) -> Iterator[str]:
-    marked = BEGIN + word + END
-    return (marked[max(0, end - ORDER):end] for end in range(2, len(marked) + 1))
-
-
-def gram_counts(labelled: DataFrame) -> DataFrame:
-    """All letter grams: ``gram``, ``toxic``, ``ordinary`` (occurrences in texts of each class)."""
-    words = (labelled.select("label", F.explode(letters(F.col("text"))).alias("word")).where("word != ''")
-             .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
-    marked = words.withColumn("word", F.concat(F.lit(BEGIN), "word", F.lit(END)))
-    ends = marked.withColumn("end", F.explode(F.sequence(F.lit(2), F.char_length("word"))))
-    begin = F.greatest(F.col("end") - ORDER, F.lit(0))
-    return (ends.groupBy(F.substring(F.col("word"), begin + 1, F.col("end") - begin).alias("gram"))
-            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+# Bytes of the texts that look up their grams together.
+BLOCK_BYTES = 8_000_000
+# Odd factor of the hash that tells grams apart within a block.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def but_last(gram: str) -> Column:
@@ -91,86 +72,123 @@ def log_ratios(grams: DataFrame) -> DataFrame:
     return known.select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")).unionAll(unseen)
 
 
-LINE_WHITE = str.maketrans("\t\n\x0b\f\r", "     ")
-
+LINE_WHITE = bytes.maketrans(b"\t\n\x0b\f\r", b" " * 5)
 
-def split_words(texts: Iterable[str]) -> Iterator[list[str]]:
-    for text in texts:
-        yield text.translate(LINE_WHITE).split(" ")
 
+def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, the number of each word in turn, and how many words each text has.
 
-def numbering() -> defaultdict[str, int]:
-    """Numbers from 0 on, given to strings as they are first looked up."""
-    numbers = defaultdict(int)
-    numbers.default_factory = numbers.__len__
-    return numbers
+    Words stay Arrow buffers, as Python strings would take several times the memory.
+    Texts are split at every single space; what lies between two of them is an empty word.
+    """
+    split = pc.split_pattern(texts, " ")
+    coded = split.flatten().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), pc.list_value_length(split).to_numpy()
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    return pa.compress(numbers.astype(np.int32).tobytes(), "zstd", asbytes=True)
+def grams_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The grams that end at each letter of each word and at its end: their numbers in turn, how many each word has, and all distinct ones."""
+    chars = pc.utf8_length(vocabulary).to_numpy().astype(np.int64)
+    text = BEGIN + (END + BEGIN).join(vocabulary.to_pylist()) + END
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    place = (np.arange(len(letters)) - np.repeat(np.cumsum(chars + 2) - chars - 2, chars + 2)).astype(np.int32)
+    keys = np.zeros(len(letters), np.uint64)
+    for back in range(ORDER - 1, -1, -1):
+        keys *= MIX
+        keys[back:] += np.where(place[back:] >= back, letters[:len(letters) - back] + np.uint32(1), np.uint32(0))
+    ends = np.flatnonzero((place > 0) & np.repeat(chars > 0, chars + 2))
+    numbers = pa.array(keys[ends]).dictionary_encode().indices.to_numpy()
+    firsts = ends[np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)]
+    begins = firsts - np.minimum(place[firsts], ORDER - 1)
+    return numbers, np.where(chars > 0, chars + 1, 0), [text[begin:end + 1] for begin, end in zip(begins.tolist(), firsts.tolist(), strict=True)]
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.int32) if data else np.zeros(0, np.int32)
+def contexts_of(grams: list[str]) -> pa.DictionaryArray:
+    """What stands for each gram if no labelled text has it."""
+    return pa.array([gram[:-1] + " " for gram in grams], pa.string()).dictionary_encode()
 
 
 def in_blocks(docs: DataFrame) -> DataFrame:
-    """Documents in blocks, with words and grams as numbers that hold within the block.
+    """Documents in blocks, with words as numbers that hold within the block.
 
     ``words`` has the words of all documents one after the other (``sizes``: how many
     each has), in order of number and as differences, which compress well.
-    ``spellings`` has the grams of all words likewise (``lengths``), and ``contexts``
-    the entry of ``grams`` to use for each gram that no labelled text has.
+    ``vocabulary`` has the distinct words, and ``grams`` all that their ratios depend on.
     """
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            block_of = np.cumsum([len(text) for text in texts]) // BLOCK_CHARS
-            starts = np.flatnonzero(np.append(True, block_of[1:] != block_of[:-1])).tolist() if texts else []
-            for begin, end in zip(starts, [*starts[1:], len(texts)], strict=True):
-                split = list(split_words(texts[begin:end]))
-                vocabulary = sorted(set(chain.from_iterable(split)))
-                number, grams = dict(zip(vocabulary, range(len(vocabulary)), strict=True)), numbering()
-                words = np.concatenate([np.sort(np.fromiter(map(number.__getitem__, text), np.int32, len(text))) for text in split])
-                spellings = [[grams[gram] for gram in grams_of(word)] if word else [] for word in vocabulary]
-                contexts = [grams[gram[:-1] + " "] for gram in list(grams)]
-                numbers = {"sizes": list(map(len, split)), "words": np.diff(words, prepend=0), "lengths": list(map(len, spellings)),
-                           "spellings": list(chain.from_iterable(spellings)), "contexts": contexts}
-                columns = {c: batch[c].slice(begin, end - begin) for c in ("doc_id", "held_out", "text_hash")} | {"grams": pa.array(list(grams), pa.string())}
+            texts = with_bytes(batch["text"], LINE_WHITE)
+            ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+            starts = np.flatnonzero(np.append(True, ends[1:] != ends[:-1])).tolist() if len(ends) else []
+            for begin, end in zip(starts, [*starts[1:], len(ends)], strict=True):
+                vocabulary, words, sizes = word_codes(texts.slice(begin, end - begin))
+                grams = grams_of(vocabulary)[2]
+                words = np.concatenate([np.sort(text) for text in np.split(words, np.cumsum(sizes)[:-1])])
+                binary = {"sizes": packed(sizes), "words": packed(np.diff(words, prepend=0)), "vocabulary": pa.compress(" ".join(vocabulary.to_pylist()).encode(), "zstd", asbytes=True)}
+                columns = {c: batch[c].slice(begin, end - begin) for c in ("doc_id", "held_out", "text_hash")}
+                columns["grams"] = pa.concat_arrays([pa.array(grams, pa.string()), contexts_of(grams).dictionary])
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
-                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([packed(np.array(n))], pa.binary()) for n in numbers.values())], [*columns, *numbers])
+                yield pa.RecordBatch.from_arrays([*lists, *(pa.array([b], pa.binary()) for b in binary.values())], [*columns, *binary])
 
     texts = docs.select("doc_id", (fold() == 0).alias("held_out"), text_hash().alias("text_hash"), F.lower(whole_text()).alias("text"))
     schema = texts.select(*[F.array(c).alias(c) for c in ("doc_id", "held_out", "text_hash")], F.array(F.lit("")).alias("grams"),
-                          *[F.lit(b"").alias(c) for c in ("sizes", "words", "lengths", "spellings", "contexts")]).schema
+                          *[F.lit(b"").alias(c) for c in ("sizes", "words", "vocabulary")]).schema
     return written(texts.mapInArrow(spell, schema).withColumn("block", F.monotonically_increasing_id()), "toxicity_blocks")
 
 
+def words_in(block: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """How many words each document of a block has, their numbers, and the distinct words."""
+    text = pa.CompressedInputStream(pa.BufferReader(block["vocabulary"][0].as_py()), "zstd").read().decode()
+    return unpacked(block["sizes"][0].as_py()), np.cumsum(unpacked(block["words"][0].as_py())), pa.array(text.split(" "), pa.string())
+
+
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of as many of the ``values`` in turn as ``sizes`` says."""
     return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, len(sizes))
 
 
-def text_features(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+def gram_counts(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """All letter grams of the labelled texts: ``gram``, ``toxic``, ``ordinary`` (occurrences in texts of each class).
+
+    Only ids and labels (``doc_id``, ``label``) are matched; the texts' words are counted where they lie.
+    """
+    places = blocks.select(F.col("block").alias("of_block"), F.posexplode("doc_id").alias("at", "doc_id")).join(labels, "doc_id").select("of_block", "at", "label")
+
+    def count(block: pa.Table, places: pa.Table) -> pa.Table:
+        sizes, words, vocabulary = words_in(block)
+        of_words = np.stack([np.bincount(words, np.repeat(np.bincount(places["at"].to_numpy(), of_class, len(sizes)), sizes), len(vocabulary))
+                             for of_class in (places["label"].to_numpy(), 1 - places["label"].to_numpy())])
+        labelled = of_words.any(axis=0)
+        numbers, lengths, grams = grams_of(vocabulary.filter(pa.array(labelled)))
+        counts = [np.bincount(numbers, np.repeat(of_class[labelled], lengths), len(grams)).astype(np.int64) for of_class in of_words]
+        return pa.table([pa.array(grams, pa.string()), *counts], ["gram", "toxic", "ordinary"])
+
+    labelled = blocks.select("block", "sizes", "words", "vocabulary").join(places.select(F.col("of_block").alias("block")).distinct(), "block", "left_semi")
+    counted = labelled.groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(count, "gram string, toxic long, ordinary long")
+    return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def text_features(docs: DataFrame, blocks: DataFrame, ratios: DataFrame) -> DataFrame:
     """Evidence per word and per square root of the words: ``doc_id``, ``held_out``, ``text_hash``, ``a``, ``b``."""
-    blocks = in_blocks(docs)
     wanted = blocks.select("block", F.posexplode("grams").alias("at", "gram"))
     found = wanted.join(ratios, "gram").select(F.col("block").alias("of_block"), "at", F.col("ratio").cast("float").alias("ratio"))
 
     def features(block: pa.Table, found: pa.Table) -> pa.Table:
         rows = [block[c].combine_chunks().flatten() for c in ("doc_id", "held_out", "text_hash")]
-        sizes, words, lengths, spellings, contexts = (unpacked(block[c][0].as_py()) for c in ("sizes", "words", "lengths", "spellings", "contexts"))
-        ratio = np.full(block["n_grams"][0].as_py(), np.nan)
+        sizes, words, vocabulary = words_in(block)
+        numbers, lengths, grams = grams_of(vocabulary)
+        contexts = contexts_of(grams)
+        ratio = np.full(len(grams) + len(contexts.dictionary), np.nan)
         ratio[found["at"].to_numpy()] = found["ratio"].to_numpy()
-        ratio = np.where(np.isnan(ratio[:len(contexts)]), np.nan_to_num(ratio[contexts]), ratio[:len(contexts)])
-        evidence = np.maximum(0, sums(ratio[spellings], lengths) - MARGIN)
-        total = sums(evidence[np.cumsum(words)], sizes)
+        backoff = np.nan_to_num(ratio[len(grams):])[contexts.indices.to_numpy()]
+        ratio = np.where(np.isnan(ratio[:len(grams)]), backoff, ratio[:len(grams)])
+        evidence = np.maximum(0, sums(ratio[numbers], lengths) - MARGIN)
+        total = sums(evidence[words], sizes)
         return pa.table([*rows, np.log1p(10 * total / sizes), np.log1p(total / np.sqrt(sizes))], ["doc_id", "held_out", "text_hash", "a", "b"])
 
     schema = docs.select("doc_id", F.lit(True).alias("held_out"), F.lit(b"").alias("text_hash"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b")).schema
-    numbered = blocks.withColumn("n_grams", F.size("grams")).drop("grams")
-    return numbered.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(features, schema)
+    return blocks.drop("grams").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(features, schema)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 5_000) -> DataFrame:
@@ -199,8 +217,8 @@ def text_scores(docs: DataFrame, labels: DataFrame, max_calibration: int = 5_000
     usable = labels.where((fold() != 0) & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("label"))
     drawn = settled(usable.where(fold() == CALIBRATION_FOLD).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_calibration))
     counted = usable.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
-    texts = docs.where(fold() != 0).select("doc_id", whole_text().alias("text"))
-    features = settled(text_features(docs, settled(log_ratios(settled(gram_counts(texts.join(counted, "doc_id")))))))
+    blocks = in_blocks(docs)
+    features = settled(text_features(docs, blocks, settled(log_ratios(settled(gram_counts(blocks, counted))))))
 
     known = np.array([tuple(row) for row in features.join(F.broadcast(drawn), "doc_id").select("label", "a", "b").collect()], float).reshape(-1, 3)
     both = len(set(known[:, 0])) == 2
