@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators import dedup, history, merge, reports
+from roadledger.operators import dedup, history, merge, proximity, reports
 from roadledger.plans.warehouse import AS_OF, REPORT_TIME, Warehouse
 from roadledger.session import run_folder
 from roadledger.sinks.table_store import TableStore
@@ -160,3 +160,8 @@ def incident_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 def location_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Location cells ranked by incidents in each month, with the change from the month before."""
     return reports.location_hotspots(Warehouse(spark, folder).keyed_current)
+
+
+def secondary_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that began within two hours and two kilometres of an earlier one, which may have caused them."""
+    return proximity.secondary_incidents(Warehouse(spark, folder).current_state)

@@ -30,6 +30,7 @@ CASES = {
     "latest_snapshot": sql.LATEST_SNAPSHOT,
     "incident_lifecycle": sql.INCIDENT_LIFECYCLE,
     "location_hotspots": sql.LOCATION_HOTSPOTS,
+    "secondary_incidents": sql.SECONDARY_INCIDENTS,
 }
 
 
