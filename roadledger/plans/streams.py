@@ -10,6 +10,7 @@ from roadledger.sources.tables import Tables
 from roadledger.streaming.current_state import maintain_current_state
 from roadledger.streaming.landed import load_landed_stream
 from roadledger.streaming.pages import ingest_page_stream
+from roadledger.streaming.source_history import maintain_source_history
 
 
 def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +31,8 @@ def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     lake = Lake.seeded(spark, folder, run_folder(spark, "stream_page_ingest"))
     return ingest_page_stream(spark, folder, Tables(spark, folder).requests, lake)
+
+
+def stream_source_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The type-2 history with every version that the source published, also those that no pull saw."""
+    return maintain_source_history(configure(spark), folder, run_folder(spark, "stream_source_history")).read()

@@ -78,6 +78,9 @@ CURSOR_STATE = _schema(("source_name", S), ("last_source_updated_at", TS), ("upd
 # Versions of source records, each with the time from which the live source returns it.
 SOURCE_CHANGES = _schema(("change_id", L), ("feed", S), ("row_id", S), ("updated_at", TS), ("published_at", TS), ("record", S))
 
+# Type-2 history of the descriptive attributes of incidents.
+HISTORY = _schema(("incident_id", S), ("incident_info", S), ("description", S), ("valid_from", TS), ("valid_to", TS), ("is_current", B))
+
 TABLES = {
     "incident_observations": OBSERVATION,
     "incident_state": STATE,
