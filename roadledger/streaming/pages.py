@@ -1,7 +1,8 @@
 """Ingest API pages read as a stream: one snapshot per completed pull and feed.
 
 Pages of a pull may arrive over several micro-batches. Every batch first
-appends its pages to a page store, then finds the runs (pull, feed) whose page
+parses its pages and appends their records to a store, so no page is ever parsed
+again, then finds the runs (pull, feed) whose page
 sequence is now complete up to its stop (an empty or unaccepted page, or the
 request's page cap) and that were not handled before, and runs them with the
 batch ingestion code: validate, land, append observations, merge current
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.joins import checked_broadcast
+from roadledger.plans import sources as S
 from roadledger.plans.ingest import Lake, merge_loads, run_backfills, run_incremental_pulls
 from roadledger.plans.warehouse import REPORT_TIME
 from roadledger.schemas import API_PAGES
@@ -26,8 +28,8 @@ from roadledger.streaming.common import run_to_end, table_stream
 
 
 def complete_runs(pages: DataFrame, requests: DataFrame) -> DataFrame:
-    """(pull_id, feed) whose pages 1..stop are all present."""
-    limits = P.read_limits(pages, requests)
+    """(pull_id, feed) whose pages 1..stop are all present among the mapped ``pages``."""
+    limits = S.pull_limits(pages, requests)
     present = pages.select(*P.PULL_KEYS, "page_number").distinct()
     counted = present.join(limits, P.PULL_KEYS).where(F.col("page_number") <= F.col("last_page")).groupBy(
         *P.PULL_KEYS, "last_page", "stop_page", "max_pages").agg(F.count(F.lit(1)).alias("_n"))
@@ -54,10 +56,12 @@ def ingest_page_stream(spark: SparkSession, source_folder: str, requests: DataFr
         return spark.createDataFrame([], "pull_id bigint, feed string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        mapped = S.records_mapped(batch)
+        (mapped.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(page_store))
-        pages = spark.read.parquet(page_store).select(*API_PAGES.fieldNames())
-        ready = complete_runs(pages, requests).join(read_handled(), P.PULL_KEYS, "left_anti")
+        # Runs that were handled before are left out first, so that their records aren't read again.
+        pages = spark.read.schema(mapped.schema).parquet(page_store).join(checked_broadcast(read_handled()), P.PULL_KEYS, "left_anti")
+        ready = complete_runs(pages, requests)
         # The runs completed by this batch, materialised once so every step sees the same set.
         ready_df = (ready.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
                     .parquet(f"{lake.root}/ready/{batch_id:012d}"))
