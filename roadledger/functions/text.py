@@ -21,8 +21,3 @@ def trim_space(col: Column) -> Column:
 def collapse_space(col: Column) -> Column:
     """Replace every white-space run with one space and trim both ends."""
     return trim_space(F.regexp_replace(col, _RUN, " "))
-
-
-def blank_to_null(col: Column) -> Column:
-    """NULL for text that is empty once white space is removed."""
-    return F.when(trim_space(col) == "", F.lit(None)).otherwise(col)

@@ -7,7 +7,7 @@ contiguous, the version valid at ``t`` is the last version starting at or
 before ``t``. So facts, versions and the current row are unioned per incident
 and ordered by time (current first, versions before facts on ties), and each
 fact carries forward the last version and the current attributes. That is one
-ordered scan, with hot incidents split by the sequence operator.
+ordered scan; ``spread`` lets several tasks share the rows of large incidents.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.sequence import KeySlices, carry_forward
+from roadledger.operators.sequence import carry_forward
 
 FACT_COLUMNS = ["snapshot_id", "incident_id", "snapshot_ts", "location_key", "run_type", "query_name"]
 ENRICHED_COLUMNS = [*FACT_COLUMNS, "used_current_fallback", "incident_info_asof", "description_asof",
                     "valid_from", "valid_to"]
 
 
-def enrich_as_of(facts: DataFrame, history: DataFrame, current: DataFrame, rows_per_slice: int | None = None,
-                 slices: KeySlices | None = None) -> DataFrame:
+def enrich_as_of(facts: DataFrame, history: DataFrame, current: DataFrame, spread: bool = False) -> DataFrame:
     """One row per fact row (repeats kept) with its as-of attributes.
 
     ``facts`` has the snapshot fact columns, ``history`` the SCD2 rows and
@@ -47,8 +46,7 @@ def enrich_as_of(facts: DataFrame, history: DataFrame, current: DataFrame, rows_
         .unionByName(facts.select("incident_id", F.col("snapshot_ts").alias("_t"), F.lit(2).alias("_kind"),
                                   fact_struct.alias("_fact"), empty_ver.alias("_ver"), empty_cur.alias("_cur")))
     )
-    scanned = carry_forward(rows, ["incident_id"], ["_t", "_kind"], ["_ver", "_cur"], rows_per_slice=rows_per_slice,
-                            slices=slices)
+    scanned = carry_forward(rows, ["incident_id"], ["_t", "_kind"], ["_ver", "_cur"], spread=spread)
     ver, cur, t = F.col("carried__ver"), F.col("carried__cur"), F.col("_fact.snapshot_ts")
     matched = ver.isNotNull() & (ver["valid_from"] <= t) & (ver["valid_to"].isNull() | (t < ver["valid_to"]))
     return scanned.where(F.col("_kind") == 2).select(

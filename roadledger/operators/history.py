@@ -12,25 +12,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.sequence import KeySlices, next_values, previous_values
+from roadledger.operators.sequence import next_values, previous_values
 
 ATTRIBUTES = ("incident_info", "description")
 VERSION_ORDER = ["source_updated_at", "snapshot_ts", "snapshot_id"]
 HISTORY_COLUMNS = ["incident_id", "incident_info", "description", "valid_from", "valid_to", "is_current"]
 
 
-def change_events(versions: DataFrame, null_safe: bool = False, rows_per_slice: int | None = None,
-                  slices: KeySlices | None = None) -> DataFrame:
+def change_events(versions: DataFrame, null_safe: bool = False, spread: bool = False) -> DataFrame:
     """Each incident's first version and every version whose attributes changed.
 
     ``versions`` is the output of ``distinct_versions``. The comparison is with
     the previous version (kept or not). By default it follows three-valued
     logic: a NULL previous attribute always opens a version, while a change
     from a value to NULL does not. ``null_safe=True`` treats NULL as a value
-    equal only to NULL.
+    equal only to NULL. ``spread`` lets several tasks share the rows of large incidents.
     """
-    scanned = previous_values(versions, ["incident_id"], VERSION_ORDER, list(ATTRIBUTES), rows_per_slice=rows_per_slice,
-                              slices=slices)
+    scanned = previous_values(versions, ["incident_id"], VERSION_ORDER, list(ATTRIBUTES), spread=spread)
     if null_safe:
         changed = [~F.col(a).eqNullSafe(F.col(f"prev_{a}")) for a in ATTRIBUTES]
     else:
@@ -45,10 +43,9 @@ def change_events(versions: DataFrame, null_safe: bool = False, rows_per_slice:
     )
 
 
-def incident_history(events: DataFrame, rows_per_slice: int | None = None, slices: KeySlices | None = None) -> DataFrame:
+def incident_history(events: DataFrame, spread: bool = False) -> DataFrame:
     """Validity intervals ``[valid_from, valid_to)``; the open-ended row is current."""
-    scanned = next_values(events, ["incident_id"], ["valid_from"], ["valid_from"], rows_per_slice=rows_per_slice,
-                          slices=slices)
+    scanned = next_values(events, ["incident_id"], ["valid_from"], ["valid_from"], spread=spread)
     return scanned.select(
         "incident_id", "incident_info", "description", "valid_from",
         F.col("next_valid_from").alias("valid_to"),
@@ -83,15 +80,3 @@ def changes_by_day(history: DataFrame) -> DataFrame:
         .groupBy(F.col("e.change_date").alias("change_date"))
         .agg(F.sum("e.o").cast("long").alias("versions_opened"), F.sum("e.c").cast("long").alias("versions_closed"))
     )
-
-
-def refresh_history(previous: DataFrame, touched: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Replace the history of the incidents in ``touched`` with ``recomputed`` rows.
-
-    Rows of untouched incidents are carried over unchanged. ``recomputed``
-    must be the history of exactly the touched incidents, built from all of
-    their observations, so late versions that split an earlier interval are
-    accounted for.
-    """
-    kept = previous.join(touched, "incident_id", "left_anti")
-    return kept.unionByName(recomputed.select(*HISTORY_COLUMNS))

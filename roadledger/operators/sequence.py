@@ -1,184 +1,101 @@
 """Ordered scans within a key (previous row, next row, last non-NULL value).
 
-A window partitioned by the key alone sends every row of a key to one task, so
-a key holding a third of the data would be scanned by a single core. Here the
-rows of a *hot* key are first cut into order-preserving slices:
-
-1. one aggregation counts rows per key; keys above ``rows_per_slice`` are hot
-   (there are at most ``rows / rows_per_slice`` of them, so the list is small);
-2. for hot keys only, approximate quantiles of the first order column give
-   slice boundaries (at most ``max_slices`` per key, collected to the driver so
-   every later branch sees the same slices);
-3. the scan runs as a window over ``(key, slice)``, and the first/last row of
-   each slice takes its neighbour from a per-slice summary table, which has one
-   row per (key, slice) and so stays small.
-
-Keys that are not hot keep slice 0, and when no key is hot the plain window
-is used. Slices only split work; the results are identical either way.
+A window partitioned by the key alone is one shuffle, but sends every row of a
+key to one task. If a key has more rows than a task should scan, the rows are
+spread instead:
+
+1. all tasks sort together, by range of key and order, so a key of any size lies
+   on as many neighbouring tasks as it needs;
+2. each task scans its own rows;
+3. what a scan needs from the rows before a task is passed on from where the
+   tasks before it ended. That is one row per task, so it is safe to broadcast.
+
+Both ways give the same results.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-ROWS_PER_SLICE = 2_000_000
-MAX_SLICES = 256
-ROWS_PER_SLICE_CONF = "roadledger.sequence.rowsPerSlice"
-_SLICE = "_slice"
+from roadledger.session import work_root
 
+ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK_CONF = "roadledger.sequence.rowsPerTask"
+_TASK = "_task"
 
-def _rows_per_slice(spark: SparkSession, rows_per_slice: int | None) -> int:
-    if rows_per_slice is not None:
-        return rows_per_slice
-    return int(spark.conf.get(ROWS_PER_SLICE_CONF, str(ROWS_PER_SLICE)))
 
+def has_large_key(df: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> bool:
+    """Whether any key has more rows than one task should scan.
 
-def _metric(df: DataFrame, name: str) -> Column:
-    """A numeric view of an order column, used to place slice boundaries."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("double")
-    return F.col(name).cast("double")
+    The answer also serves scans of tables derived from ``df``, as those hold no
+    more rows per key than a small multiple.
+    """
+    limit = rows_per_task or int(df.sparkSession.conf.get(ROWS_PER_TASK_CONF, str(ROWS_PER_TASK)))
+    return not df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
-class KeySlices:
-    """Hot keys of a table and, for each, ascending slice boundaries on an order value.
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_task``: consecutive ranges of the rows by ``keys`` and ``order``, of about equal size.
 
-    Detected once (one counting aggregation, then quantiles for hot keys only)
-    and reusable by every ordered scan over data derived from the same table:
-    a derived table holds no more rows per key than a small multiple of the
-    source, and any boundaries give correct results, so only balance depends on
-    where they fall. ``bounds`` is collected to the driver, so it is identical
-    in every branch of a plan; it has at most (rows / rows_per_slice) keys and
-    ``max_slices`` boundaries per key.
+    The result is checkpointed, as sampling the ranges again would move their borders.
     """
+    work_root(df.sparkSession)
+    return df.repartitionByRange(*keys, *order).withColumn(_TASK, F.spark_partition_id()).checkpoint()
 
-    def __init__(self, keys: Sequence[str], bounds: list[tuple] | None, key_schema: T.StructType | None = None):
-        self.keys = list(keys)
-        self.bounds = bounds or []
-        self.key_schema = key_schema
-
-    @property
-    def split(self) -> bool:
-        return bool(self.bounds)
-
-    @classmethod
-    def detect(cls, df: DataFrame, keys: Sequence[str], order_col: str, rows_per_slice: int | None = None,
-               max_slices: int = MAX_SLICES) -> "KeySlices":
-        spark = df.sparkSession
-        limit = _rows_per_slice(spark, rows_per_slice)
-        hot = df.groupBy(*keys).count().where(F.col("count") > limit)
-        hot_rows = hot.collect()
-        key_schema = hot.select(*keys).schema
-        if not hot_rows:
-            return cls(keys, [], key_schema)
-        slices = min(max_slices, max(2, math.ceil(max(r["count"] for r in hot_rows) / limit)))
-        fractions = [i / slices for i in range(1, slices)]
-        hot_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in hot_rows], key_schema)
-        metric = _metric(df, order_col)
-        rows = (
-            df.join(F.broadcast(hot_keys), list(keys), "left_semi")
-            .where(metric.isNotNull())
-            .groupBy(*keys)
-            .agg(F.percentile_approx(metric, fractions, 10_000).alias("_bounds"))
-            .select(*keys, F.array_sort(F.array_distinct("_bounds")).alias("_bounds"))
-            .collect()
-        )
-        return cls(keys, [(*[r[k] for k in keys], [float(b) for b in r["_bounds"]]) for r in rows], key_schema)
-
-    def apply(self, df: DataFrame, order_col: str) -> DataFrame:
-        """Add ``_slice``: 0 for keys that are not hot, else the range of ``order_col``."""
-        if not self.split:
-            return df.withColumn(_SLICE, F.lit(0))
-        spark = df.sparkSession
-        schema = T.StructType([*self.key_schema.fields, T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
-        bounds_df = spark.createDataFrame(self.bounds, schema)
-        value = _metric(df, order_col)
-        slice_expr = F.when(F.col("_bounds").isNull() | value.isNull(), F.lit(0)).otherwise(
-            F.size(F.filter("_bounds", lambda b: b <= value)) + 1)
-        return df.join(F.broadcast(bounds_df), self.keys, "left").withColumn(_SLICE, slice_expr).drop("_bounds")
-
-
-def add_slices(df: DataFrame, keys: Sequence[str], first_order: str, rows_per_slice: int | None = None,
-               max_slices: int = MAX_SLICES, slices: KeySlices | None = None) -> tuple[DataFrame, bool]:
-    """Add a ``_slice`` column that splits hot keys into ordered ranges.
-
-    The slice is non-decreasing in ``first_order`` within a key (NULLs in
-    slice 0), so concatenating a key's slices in slice order preserves its
-    order. Uses ``slices`` when given, else detects hot keys of ``df``.
-    Returns the frame and whether any key was split.
-    """
-    if slices is None:
-        slices = KeySlices.detect(df, keys, first_order, rows_per_slice, max_slices)
-    return slices.apply(df, first_order), slices.split
 
-
-def _order_struct(order: Sequence[str], cols: Sequence[str]) -> Column:
-    fields = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    return F.struct(*fields, *[F.col(c).alias(c) for c in cols])
+def _row(keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> Column:
+    """A struct that sorts like the rows do (NULLs first) and holds ``cols``."""
+    return F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("place"), F.struct(*cols).alias("row"))
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                    prefix: str = "prev_", rows_per_slice: int | None = None,
-                    slices: KeySlices | None = None) -> DataFrame:
+                    prefix: str = "prev_", spread: bool = False) -> DataFrame:
     """Add ``<prefix><col>`` = the value on the previous row of the key, and ``_is_first``.
 
     ``order`` names columns sorted ascending (NULLs first) and should be a
-    total order within the key.
+    total order within the key. ``spread`` scans large keys in several tasks.
     """
-    return _neighbour(df, keys, order, cols, prefix, rows_per_slice, slices, forward=False)
+    return _neighbour(df, keys, order, cols, prefix, spread, forward=False)
 
 
 def next_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                prefix: str = "next_", rows_per_slice: int | None = None,
-                slices: KeySlices | None = None) -> DataFrame:
+                prefix: str = "next_", spread: bool = False) -> DataFrame:
     """Add ``<prefix><col>`` = the value on the next row of the key, and ``_is_last``."""
-    return _neighbour(df, keys, order, cols, prefix, rows_per_slice, slices, forward=True)
-
-
-def _neighbour(df, keys, order, cols, prefix, rows_per_slice, slices, forward):
-    flag = "_is_last" if forward else "_is_first"
-    shift = F.lead if forward else F.lag
-    sliced, split = add_slices(df, keys, order[0], rows_per_slice, slices=slices)
-    w = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    scanned = sliced.withColumns({f"{prefix}{c}": shift(c).over(w) for c in cols})
-    edge = shift(F.lit(True)).over(w).isNull()
-    if not split:
-        return scanned.withColumn(flag, edge).drop(_SLICE)
-    scanned = scanned.withColumn("_edge", edge)
-    # One row per (key, slice): its first row (for a successor) or last row (for a predecessor).
-    summary_agg = F.min if forward else F.max
-    summary = scanned.groupBy(*keys, _SLICE).agg(summary_agg(_order_struct(order, cols)).alias("_end"))
-    ws = Window.partitionBy(*keys).orderBy(_SLICE)
-    summary = summary.select(*keys, _SLICE, shift("_end").over(ws).alias("_nb"))
-    joined = scanned.join(summary, [*keys, _SLICE], "left")
-    filled = {f"{prefix}{c}": F.when(F.col("_edge"), F.col(f"_nb.{c}")).otherwise(F.col(f"{prefix}{c}")) for c in cols}
-    filled[flag] = F.col("_edge") & F.col("_nb").isNull()
-    return joined.withColumns(filled).drop("_edge", "_nb", _SLICE)
+    return _neighbour(df, keys, order, cols, prefix, spread, forward=True)
+
+
+def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str, spread: bool,
+               forward: bool) -> DataFrame:
+    flag, shift, end = ("_is_last", F.lead, F.min) if forward else ("_is_first", F.lag, F.max)
+    rows = in_ranges(df, keys, order) if spread else df
+    w = Window.partitionBy(*([_TASK] if spread else []), *keys).orderBy(*order)
+    scanned = rows.withColumns({**{f"{prefix}{c}": shift(c).over(w) for c in cols}, flag: shift(F.lit(True)).over(w).isNull()})
+    if not spread:
+        return scanned
+    # The row next to a task's range is where the neighbouring task's range ends.
+    ends = rows.groupBy(_TASK).agg(end(_row(keys, order, cols)).alias("_end"))
+    ends = ends.select(_TASK, shift("_end").over(Window.orderBy(_TASK)).alias("_beyond"))
+    goes_on = F.col(flag) & F.col("_beyond").isNotNull() & F.col("_beyond.key").eqNullSafe(F.struct(*keys))
+    filled = {f"{prefix}{c}": F.when(goes_on, F.col(f"_beyond.row.{c}")).otherwise(F.col(f"{prefix}{c}")) for c in cols}
+    return scanned.join(F.broadcast(ends), _TASK).withColumns({**filled, flag: F.col(flag) & ~goes_on}).drop(_TASK, "_beyond")
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                  prefix: str = "carried_", rows_per_slice: int | None = None,
-                  slices: KeySlices | None = None) -> DataFrame:
-    """Add ``<prefix><col>`` = the last non-NULL value of the column at or before each row."""
-    sliced, split = add_slices(df, keys, order[0], rows_per_slice, slices=slices)
-    w = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = sliced.withColumns({f"{prefix}{c}": F.last(c, ignorenulls=True).over(w) for c in cols})
-    if not split:
-        return scanned.drop(_SLICE)
-    # Per (key, slice): the last non-NULL value of each column within the slice.
-    tails = scanned.groupBy(*keys, _SLICE).agg(
-        *[F.max(F.when(F.col(c).isNotNull(), _order_struct(order, [c]))).alias(f"_t_{c}") for c in cols]
-    )
-    before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    tails = tails.select(*keys, _SLICE, *[F.last(f"_t_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in cols])
-    joined = scanned.join(tails, [*keys, _SLICE], "left")
-    filled = {f"{prefix}{c}": F.coalesce(F.col(f"{prefix}{c}"), F.col(f"_in_{c}.{c}")) for c in cols}
-    return joined.withColumns(filled).drop(*[f"_in_{c}" for c in cols], _SLICE)
+                  prefix: str = "carried_", spread: bool = False) -> DataFrame:
+    """Add ``<prefix><col>`` = the last non-NULL value of the column at or before each row of the key."""
+    rows = in_ranges(df, keys, order) if spread else df
+    w = (Window.partitionBy(*([_TASK] if spread else []), *keys).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = rows.withColumns({f"{prefix}{c}": F.last(c, ignorenulls=True).over(w) for c in cols})
+    if not spread:
+        return scanned
+    # The last value of each column in all tasks before; it counts if it is of the same key.
+    ends = rows.groupBy(_TASK).agg(*[F.max(F.when(F.col(c).isNotNull(), _row(keys, order, [c]))).alias(f"_end_{c}") for c in cols])
+    before = Window.orderBy(_TASK).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(_TASK, *[F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_before_{c}") for c in cols])
+    handed_on = {c: F.when(F.col(f"_before_{c}.key").eqNullSafe(F.struct(*keys)), F.col(f"_before_{c}.row.{c}")) for c in cols}
+    filled = {f"{prefix}{c}": F.coalesce(F.col(f"{prefix}{c}"), value) for c, value in handed_on.items()}
+    return scanned.join(F.broadcast(ends), _TASK).withColumns(filled).drop(_TASK, *[f"_before_{c}" for c in cols])

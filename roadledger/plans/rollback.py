@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators import dedup, history, merge, staging
-from roadledger.operators.joins import checked_broadcast
+from roadledger.operators.joins import of_incidents
+from roadledger.operators.sequence import has_large_key
 from roadledger.plans.ingest import Lake
 from roadledger.plans.quality import write_marts
 from roadledger.plans.warehouse import REPORT_TIME, Warehouse
@@ -34,13 +35,9 @@ def history_table(lake: Lake) -> BucketedTable:
 
 def history_of(observations: DataFrame) -> DataFrame:
     """The type-2 history that ``observations`` give."""
-    return history.incident_history(history.change_events(dedup.distinct_versions(staging.staged_observations(observations))))
-
-
-def of_incidents(rows: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The ``rows`` of some ``incidents``; NULL is an incident like any other."""
-    wanted = checked_broadcast(incidents.select(F.col("incident_id").alias("_wanted")).distinct())
-    return rows.join(wanted, F.col("incident_id").eqNullSafe(F.col("_wanted")), "left_semi")
+    versions = dedup.distinct_versions(staging.staged_observations(observations))
+    spread = has_large_key(observations, ["incident_id"])
+    return history.incident_history(history.change_events(versions, spread=spread), spread=spread)
 
 
 def withdraw_snapshots(lake: Lake, first_state: DataFrame, since: datetime, until: datetime, loaded_at: datetime) -> DataFrame:

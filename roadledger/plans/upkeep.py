@@ -10,7 +10,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators import asof, dedup, landed, merge
+from roadledger.operators import asof, landed, merge
 from roadledger.operators import history as H
 from roadledger.operators.requests import lookback_bound
 from roadledger.plans.warehouse import INCREMENTAL_CUTOFF, Warehouse
@@ -164,9 +164,7 @@ def incident_history_incremental(spark: SparkSession, folder: str) -> DataFrame:
     full = Warehouse(spark, folder)
     cutoff = F.lit(INCREMENTAL_CUTOFF).cast("timestamp")
     touched = full.observations.where(F.col("snapshot_ts") >= cutoff).select("incident_id").distinct()
-    touched_obs = full.staged_observations.join(touched, "incident_id", "left_semi")
-    events = H.change_events(dedup.distinct_versions(touched_obs))
-    refresh_history_buckets(spark, path, H.incident_history(events), touched)
+    refresh_history_buckets(spark, path, full.of_incidents(touched).incident_history, touched)
     return spark.read.parquet(path).select(*H.HISTORY_COLUMNS)
 
 
@@ -184,7 +182,7 @@ def enriched_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame
     The target is the enriched fact of observations before INCREMENTAL_CUTOFF,
     partitioned by snapshot date. The lookback bound B is the target's latest
     snapshot time minus two days (no bound for an empty target). Rows from B on
-    are recomputed over all observations, reduced to one per pair, and only the
+    are recomputed from all observations of their incidents, reduced to one per pair, and only the
     date partitions from B's date on are rewritten: their content becomes the
     target rows without an update plus the updates.
     """
@@ -195,11 +193,12 @@ def enriched_snapshot_incremental(spark: SparkSession, folder: str) -> DataFrame
     (target.withColumn("snapshot_date", F.to_date("snapshot_ts")).hint("rebalance", "snapshot_date")
      .sortWithinPartitions("snapshot_date", "incident_id").write.partitionBy("snapshot_date").parquet(path))
     bound = lookback_bound(spark.read.parquet(path), "snapshot_ts", LOOKBACK.days)
-    full = Warehouse(spark, folder)
-    facts = full.fact_incident_snapshot
+    recent = Warehouse(spark, folder)
     if bound is not None:
-        facts = facts.where(F.col("snapshot_ts") >= F.lit(bound))
-    updates = _one_per_pair(asof.enrich_as_of(facts, full.incident_history, full.dim_incident))
+        since = F.col("snapshot_ts") >= F.lit(bound)
+        recent = recent.of_incidents(recent.observations.where(since))
+        recent.use("fact_incident_snapshot", recent.fact_incident_snapshot.where(since))
+    updates = _one_per_pair(recent.enriched)
     updates = updates.withColumn("snapshot_date", F.to_date("snapshot_ts"))
     if bound is None:
         content = updates

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators import asof, dedup, history, location, marts, merge, staging
-from roadledger.operators.sequence import KeySlices
+from roadledger.operators.joins import of_incidents
+from roadledger.operators.sequence import has_large_key
 from roadledger.session import configure
 from roadledger.sources.tables import Tables
 
@@ -43,17 +44,24 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, now: datetime = REPORT_TIME,
-                 observations_before: datetime | None = None, rows_per_slice: int | None = None):
+                 observations_before: datetime | None = None, rows_per_task: int | None = None):
         self.spark = configure(spark)
         self.tables = Tables(spark, folder)
         self.now = now
         self.before = observations_before
-        self.rows_per_slice = rows_per_slice
+        self.rows_per_task = rows_per_task
 
     def use(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (typically the read-back of a written table) as the derived table ``name``."""
         self.__dict__[name] = df
 
+    def of_incidents(self, incidents: DataFrame) -> Warehouse:
+        """The same tables for some ``incidents`` only, worked out from just their rows."""
+        some = Warehouse(self.spark, self.tables.folder, self.now, self.before, self.rows_per_task)
+        some.use("observations", of_incidents(self.observations, incidents))
+        some.use("state", of_incidents(self.state, incidents))
+        return some
+
     @cached_property
     def observations(self) -> DataFrame:
         obs = self.tables.observations
@@ -66,9 +74,9 @@ class Warehouse:
         return self.tables.state
 
     @cached_property
-    def slices(self) -> KeySlices:
-        """Hot incidents of the log and their slice boundaries, shared by every ordered scan."""
-        return KeySlices.detect(self.observations, ["incident_id"], "source_updated_at", self.rows_per_slice)
+    def spread(self) -> bool:
+        """Whether ordered scans share the rows of an incident among tasks; decided once, from the log."""
+        return has_large_key(self.observations, ["incident_id"], self.rows_per_task)
 
     @cached_property
     def staged_observations(self) -> DataFrame:
@@ -113,21 +121,20 @@ class Warehouse:
 
     @cached_property
     def change_events(self) -> DataFrame:
-        return history.change_events(self.versions, slices=self.slices)
+        return history.change_events(self.versions, spread=self.spread)
 
     @cached_property
     def incident_history(self) -> DataFrame:
-        return history.incident_history(self.change_events, slices=self.slices)
+        return history.incident_history(self.change_events, spread=self.spread)
 
     @cached_property
     def incident_history_null_safe(self) -> DataFrame:
-        events = history.change_events(self.versions, null_safe=True, slices=self.slices)
-        return history.incident_history(events, slices=self.slices)
+        events = history.change_events(self.versions, null_safe=True, spread=self.spread)
+        return history.incident_history(events, spread=self.spread)
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return asof.enrich_as_of(self.fact_incident_snapshot, self.incident_history, self.dim_incident,
-                                 slices=self.slices)
+        return asof.enrich_as_of(self.fact_incident_snapshot, self.incident_history, self.dim_incident, spread=self.spread)
 
     @cached_property
     def run_log(self) -> DataFrame:

@@ -18,7 +18,7 @@ from roadledger.operators import history
 from roadledger.operators import live_source as L
 from roadledger.operators import records as R
 from roadledger.operators.dedup import nulls_last_desc, pick_max
-from roadledger.operators.sequence import KeySlices
+from roadledger.operators.sequence import has_large_key
 from roadledger.schemas import SOURCE_CHANGES
 from roadledger.session import work_root
 from roadledger.sinks.bucketed_table import BucketedTable
@@ -74,9 +74,9 @@ class SourceHistory:
 
 def with_intervals(versions: DataFrame) -> DataFrame:
     """Add to all ``versions`` of some incidents whether each ``opens`` an interval, and its ``valid_to``."""
-    slices = KeySlices.detect(versions, ["incident_id"], "source_updated_at")
+    spread = has_large_key(versions, ["incident_id"])
     ordered = versions.withColumns({"snapshot_ts": F.col("published_at"), "snapshot_id": F.col("change_id")})
-    intervals = history.incident_history(history.change_events(ordered, slices=slices), slices=slices).select(
+    intervals = history.incident_history(history.change_events(ordered, spread=spread), spread=spread).select(
         "incident_id", F.col("valid_from").alias("source_updated_at"), "valid_to", F.lit(True).alias("opened"))
     return versions.join(intervals, _KEYS, "left").withColumn("opens", F.col("opened").isNotNull()).select(*VERSIONS.fieldNames())
 

@@ -1,17 +1,28 @@
-"""Ordered scans give the same answers whether or not hot keys are split into slices."""
+"""Ordered scans give the same answers whether or not tasks share the rows of a key."""
 
 from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from roadledger.operators.sequence import KeySlices, carry_forward, next_values, previous_values
+from roadledger.operators.sequence import carry_forward, has_large_key, in_ranges, next_values, previous_values
 from roadledger.plans.warehouse import Warehouse
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small inputs on several tasks, which Spark would otherwise join into one."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield spark
+    spark.conf.set(name, before)
+
+
 def _rows(seed=7, keys=("hot", "a", "b"), hot_rows=60):
     rng = random.Random(seed)
     base = datetime(2025, 1, 1)
@@ -42,36 +53,50 @@ def _brute(rows):
     return prev, nxt, carry
 
 
-def test_scans_match_brute_force_with_and_without_slices(spark):
-    rows = _rows()
-    df = spark.createDataFrame(rows, "k string, t timestamp, i int, v string")
+@pytest.mark.parametrize("spread", [False, True])
+def test_scans_match_brute_force(many_tasks, spread):
+    rows = _rows() + [(None, datetime(2025, 1, 1) + timedelta(hours=i), i, "x" if i == 3 else None) for i in range(30)]
+    df = many_tasks.createDataFrame(rows, "k string, t timestamp, i int, v string")
     prev, nxt, carry = _brute(rows)
-    for limit in (10, 1_000_000):
-        slices = KeySlices.detect(df, ["k"], "t", rows_per_slice=limit)
-        assert slices.split == (limit == 10)
-        p = {(r.k, r.i): r.prev_v for r in previous_values(df, ["k"], ["t", "i"], ["v"], slices=slices).collect()}
-        n = {(r.k, r.i): r.next_v for r in next_values(df, ["k"], ["t", "i"], ["v"], slices=slices).collect()}
-        c = {(r.k, r.i): r.carried_v for r in carry_forward(df, ["k"], ["t", "i"], ["v"], slices=slices).collect()}
-        assert p == prev and n == nxt and c == carry
-
-
-def test_first_and_last_flags_across_slices(spark):
-    rows = _rows(seed=3)
-    df = spark.createDataFrame(rows, "k string, t timestamp, i int, v string")
-    slices = KeySlices.detect(df, ["k"], "t", rows_per_slice=8)
-    firsts = previous_values(df, ["k"], ["t", "i"], ["v"], slices=slices).where("_is_first").groupBy("k").count()
-    lasts = next_values(df, ["k"], ["t", "i"], ["v"], slices=slices).where("_is_last").groupBy("k").count()
-    assert {r.k: r["count"] for r in firsts.collect()} == {"hot": 1, "a": 1, "b": 1}
-    assert {r.k: r["count"] for r in lasts.collect()} == {"hot": 1, "a": 1, "b": 1}
-
-
-def test_history_and_enrichment_unchanged_by_slicing(spark):
+    previous = previous_values(df, ["k"], ["t", "i"], ["v"], spread=spread).collect()
+    following = next_values(df, ["k"], ["t", "i"], ["v"], spread=spread).collect()
+    carried = carry_forward(df, ["k"], ["t", "i"], ["v"], spread=spread).collect()
+    assert {(r.k, r.i): r.prev_v for r in previous} == prev
+    assert {(r.k, r.i): r.next_v for r in following} == nxt
+    assert {(r.k, r.i): r.carried_v for r in carried} == carry
+    assert len(previous) == len(following) == len(carried) == len(rows)
+    assert sorted(str(r.k) for r in previous if r._is_first) == ["None", "a", "b", "hot"]
+    assert sorted(str(r.k) for r in following if r._is_last) == ["None", "a", "b", "hot"]
+
+
+def test_scans_of_empty_tables(many_tasks):
+    df = many_tasks.createDataFrame([], "k string, t timestamp, v string")
+    assert previous_values(df, ["k"], ["t"], ["v"], spread=True).collect() == []
+    assert carry_forward(df, ["k"], ["t"], ["v"], spread=True).collect() == []
+
+
+def test_a_value_is_handed_on_over_several_tasks(many_tasks):
+    df = many_tasks.range(4_000).select(F.lit("k").alias("k"), F.col("id").alias("t"), F.when(F.col("id") == 0, "first").alias("v"))
+    carried = carry_forward(df, ["k"], ["t"], ["v"], spread=True)
+    assert carried.where("carried_v = 'first'").count() == 4_000
+
+
+def test_an_incident_with_a_third_of_all_rows_is_shared_evenly(many_tasks):
+    # The incident never changes: only the time of its snapshots tells its rows apart.
+    df = many_tasks.range(30_000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"), F.col("id").alias("t"))
+    tasks = int(many_tasks.conf.get("spark.sql.shuffle.partitions"))
+    shares = [r["count"] for r in in_ranges(df, ["k"], ["t"]).groupBy("_task").count().collect()]
+    assert len(shares) == tasks and max(shares) < 2 * 30_000 / tasks
+    assert has_large_key(df, ["k"], 9_999) and not has_large_key(df, ["k"], 10_000)
+
+
+def test_history_and_enrichment_unchanged_by_spreading(many_tasks):
     folder = data_dir("sf0.001")
-    plain = Warehouse(spark, folder)
-    sliced = Warehouse(spark, folder, rows_per_slice=20)
-    assert sliced.slices.split
+    plain, shared = Warehouse(many_tasks, folder), Warehouse(many_tasks, folder, rows_per_task=20)
+    many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a warehouse turns it on
+    assert shared.spread and not plain.spread
     for name in ("change_events", "incident_history", "enriched"):
-        a, b = getattr(plain, name), getattr(sliced, name)
+        a, b = getattr(plain, name), getattr(shared, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
