@@ -61,6 +61,20 @@ def settled(df: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def placed_by(key: str, df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored by the hash of ``key``, so that grouping by it later moves none of these rows.
+
+    Spark remembers where rows lie only if the plan wasn't adaptive.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return settled(df.repartition(int(conf.get("spark.sql.shuffle.partitions")), key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` computed once into a compressed table in the shared work folder, for wide rows that are read by column."""
     folder = run_folder(df.sparkSession, job)

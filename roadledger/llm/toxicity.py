@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import packed, settled, text_hash, unpacked, whole_text, with_bytes, written
+from roadledger.llm.common import packed, placed_by, settled, text_hash, unpacked, whole_text, with_bytes
 from roadledger.llm.labels import fit_logistic, fold
 
 # Letters of a gram, with the marks of a word's begin and end.
@@ -113,7 +113,8 @@ def in_blocks(docs: DataFrame) -> DataFrame:
 
     ``words`` has the words of all documents one after the other (``sizes``: how many
     each has), in order of number and as differences, which compress well.
-    ``vocabulary`` has the distinct words, and ``grams`` all that their ratios depend on.
+    ``vocabulary`` has the distinct words. Blocks are stored where their number's hash
+    puts them, so that what is found out about them later comes to them.
     """
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,24 +124,39 @@ def in_blocks(docs: DataFrame) -> DataFrame:
             starts = np.flatnonzero(np.append(True, ends[1:] != ends[:-1])).tolist() if len(ends) else []
             for begin, end in zip(starts, [*starts[1:], len(ends)], strict=True):
                 vocabulary, words, sizes = word_codes(texts.slice(begin, end - begin))
-                grams = grams_of(vocabulary)[2]
                 words = np.concatenate([np.sort(text) for text in np.split(words, np.cumsum(sizes)[:-1])])
                 binary = {"sizes": packed(sizes), "words": packed(np.diff(words, prepend=0)), "vocabulary": pa.compress(" ".join(vocabulary.to_pylist()).encode(), "zstd", asbytes=True)}
                 columns = {c: batch[c].slice(begin, end - begin) for c in ("doc_id", "held_out", "text_hash")}
-                columns["grams"] = pa.concat_arrays([pa.array(grams, pa.string()), contexts_of(grams).dictionary])
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
                 yield pa.RecordBatch.from_arrays([*lists, *(pa.array([b], pa.binary()) for b in binary.values())], [*columns, *binary])
 
     texts = docs.select("doc_id", (fold() == 0).alias("held_out"), text_hash().alias("text_hash"), F.lower(whole_text()).alias("text"))
-    schema = texts.select(*[F.array(c).alias(c) for c in ("doc_id", "held_out", "text_hash")], F.array(F.lit("")).alias("grams"),
+    schema = texts.select(*[F.array(c).alias(c) for c in ("doc_id", "held_out", "text_hash")],
                           *[F.lit(b"").alias(c) for c in ("sizes", "words", "vocabulary")]).schema
-    return written(texts.mapInArrow(spell, schema).withColumn("block", F.monotonically_increasing_id()), "toxicity_blocks")
+    return placed_by("block", texts.mapInArrow(spell, schema).withColumn("block", F.monotonically_increasing_id()))
+
+
+def spelt(vocabulary: bytes) -> pa.Array:
+    """The distinct words of a block."""
+    return pa.array(pa.CompressedInputStream(pa.BufferReader(vocabulary), "zstd").read().decode().split(" "), pa.string())
 
 
 def words_in(block: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """How many words each document of a block has, their numbers, and the distinct words."""
-    text = pa.CompressedInputStream(pa.BufferReader(block["vocabulary"][0].as_py()), "zstd").read().decode()
-    return unpacked(block["sizes"][0].as_py()), np.cumsum(unpacked(block["words"][0].as_py())), pa.array(text.split(" "), pa.string())
+    return unpacked(block["sizes"][0].as_py()), np.cumsum(unpacked(block["words"][0].as_py())), spelt(block["vocabulary"][0].as_py())
+
+
+def wanted_grams(blocks: DataFrame) -> DataFrame:
+    """All that the words' ratios depend on, per block: ``of_block``, ``at``, ``gram``."""
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, vocabulary in zip(batch["block"], batch["vocabulary"], strict=True):
+                grams = grams_of(spelt(vocabulary.as_py()))[2]
+                wanted = pa.concat_arrays([pa.array(grams, pa.string()), contexts_of(grams).dictionary])
+                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(wanted)), pa.array(np.arange(len(wanted), dtype=np.int32)), wanted], ["of_block", "at", "gram"])
+
+    return blocks.select("block", "vocabulary").mapInArrow(list_grams, "of_block long, at int, gram string")
 
 
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -171,8 +187,7 @@ def gram_counts(blocks: DataFrame, labels: DataFrame) -> DataFrame:
 
 def text_features(docs: DataFrame, blocks: DataFrame, ratios: DataFrame) -> DataFrame:
     """Evidence per word and per square root of the words: ``doc_id``, ``held_out``, ``text_hash``, ``a``, ``b``."""
-    wanted = blocks.select("block", F.posexplode("grams").alias("at", "gram"))
-    found = wanted.join(ratios, "gram").select(F.col("block").alias("of_block"), "at", F.col("ratio").cast("float").alias("ratio"))
+    found = wanted_grams(blocks).join(ratios, "gram").select("of_block", "at", F.col("ratio").cast("float").alias("ratio"))
 
     def features(block: pa.Table, found: pa.Table) -> pa.Table:
         rows = [block[c].combine_chunks().flatten() for c in ("doc_id", "held_out", "text_hash")]
@@ -188,7 +203,7 @@ def text_features(docs: DataFrame, blocks: DataFrame, ratios: DataFrame) -> Data
         return pa.table([*rows, np.log1p(10 * total / sizes), np.log1p(total / np.sqrt(sizes))], ["doc_id", "held_out", "text_hash", "a", "b"])
 
     schema = docs.select("doc_id", F.lit(True).alias("held_out"), F.lit(b"").alias("text_hash"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b")).schema
-    return blocks.drop("grams").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(features, schema)
+    return blocks.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(features, schema)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 5_000) -> DataFrame:
