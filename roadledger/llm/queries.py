@@ -79,7 +79,7 @@ def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold credentials."""
     found = secret_scan.scan_secrets(stored(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, number=number: s["kind"] == number)).cast("long").alias(f"n_{kind}") for number, kind in enumerate(secret_scan.FORMS)]
+    counts = [secret_scan.how_many("base", kind).alias(f"n_{kind}") for kind in secret_scan.FORMS]
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"), secret_scan.listed("spans").alias("spans"))
 
 

@@ -102,6 +102,11 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return scanned.select("doc_id", "base", F.sort_array(F.concat("base", added)).alias("spans"))
 
 
+def how_many(spans: str, kind: str) -> Column:
+    """The number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def listed(spans: str) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))

@@ -9,7 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
-from roadledger.llm import lexical_search, prefix_trie, secret_scan
+from roadledger.llm import lexical_search, prefix_trie, queries, secret_scan
 from roadledger.llm.common import with_package
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -75,6 +75,15 @@ def test_secret_spans(spark):
     assert secret_scan.scan_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # Made-up credentials.
+    texts = ["token = " + "0a1b" * 8, "AKIA" + "Q7" * 8 + " secret: abcdef, password=hunter22", "a1b2c3d4" * 4 + " " + "0f" * 12, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.found_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in found] == [(1, 0, 1), (2, 1, 0), (0, 0, 2), (0, 0, 0)]
+    assert found[0].base_sha256 == hashlib.sha256(b"assign:0:40,hex:8:40").hexdigest()
+
+
 def brute_force_trie(rows):
     turns = defaultdict(list)
     for conv, turn, role, text in sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or 0)):
