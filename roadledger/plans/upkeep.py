@@ -14,7 +14,7 @@ from roadledger.operators import asof, landed, merge
 from roadledger.operators import history as H
 from roadledger.operators.requests import lookback_bound
 from roadledger.plans.warehouse import INCREMENTAL_CUTOFF, Warehouse
-from roadledger.schemas import OBSERVATION, OBSERVATION_COLUMNS, STATE
+from roadledger.schemas import OBSERVATION, STATE
 from roadledger.session import configure, run_folder, work_root
 from roadledger.sinks.ndjson import read_ndjson, write_ndjson
 from roadledger.sinks.observation_store import ObservationStore
@@ -77,12 +77,12 @@ def note_name(snapshot: Row) -> str:
 
 
 def replay_snapshots(spark: SparkSession, root: str, state: DataFrame, store: ObservationStore,
-                     merges_per_version: int = 4) -> DataFrame:
+                     merges_per_version: int | None = None) -> DataFrame:
     """Merge every snapshot of ``store`` into ``state``, one merge per snapshot, oldest first.
 
-    Each merge is stamped with its snapshot's time and reads only that
-    snapshot's folder (partition pruning over one listing of the store). Merges are chained lazily and the state is written as a
-    new table version every ``merges_per_version`` snapshots (and after the
+    Each merge is stamped with its snapshot's time. Every incident goes through its
+    snapshots in turn, so that the state is moved once per stored version and not once per merge. The
+    state is written as a new table version after ``merges_per_version`` snapshots (by default after the
     last), each followed by a note for every snapshot it newly includes. A restart
     merges the snapshots without a note, also those that arrived late; merging a
     snapshot again yields the same state, so a crash between a version and its
@@ -97,18 +97,17 @@ def replay_snapshots(spark: SparkSession, root: str, state: DataFrame, store: Ob
                  .distinct().orderBy("snapshot_ts", "snapshot_id").collect())
     snapshots = [snap for snap in snapshots if note_name(snap) not in done]
     current = tables.read("incident_current", STATE, STATE.fieldNames()) if done else state.select(*STATE.fieldNames())
-    pending = []
-    for snap in snapshots:
-        # Partition values select the snapshot's folder from the store's one listing.
-        batch = log.where((F.col("snapshot_date") == F.lit(snap["snapshot_date"])) & (F.col("load_id") == snap["load_id"])
-                          & (F.col("snapshot_id") == snap["snapshot_id"])).select(*OBSERVATION_COLUMNS)
-        current = merge.merge_snapshot(current, batch, loaded_at=F.lit(snap["snapshot_ts"]).cast("timestamp"))
-        pending.append(note_name(snap))
-        if len(pending) == merges_per_version or snap is snapshots[-1]:
-            current = tables.write("incident_current", current)
-            for name in pending:
-                fs.write_text(f"{progress}/{name}", "")
-            pending = []
+    together = merges_per_version or max(1, len(snapshots))
+    for begin in range(0, len(snapshots), together):
+        pending = snapshots[begin:begin + together]
+        turns = spark.createDataFrame([(turn, *snap) for turn, snap in enumerate(pending)],
+                                      "turn int, snapshot_id string, loaded_at timestamp, snapshot_date date, load_id string")
+        # Dates select the snapshots' folders from the store's one listing.
+        dates = {snap["snapshot_date"] for snap in pending} - {None}
+        batch = log.where(F.col("snapshot_date").isin(dates)).join(F.broadcast(turns), ["snapshot_date", "load_id", "snapshot_id"])
+        current = tables.write("incident_current", merge.merge_in_turn(current, batch))
+        for snap in pending:
+            fs.write_text(f"{progress}/{note_name(snap)}", "")
     if not tables.exists("incident_current"):
         current = tables.write("incident_current", current)
     return current

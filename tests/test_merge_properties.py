@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadledger.operators.merge import merge_current, merge_snapshot
+from roadledger.operators.merge import merge_current, merge_in_turn, merge_snapshot
 from roadledger.schemas import OBSERVATION, STATE, STATE_COLUMNS
 
 BASE = datetime(2025, 1, 1)
@@ -110,3 +110,13 @@ def test_single_snapshot_merge_equals_general_merge(spark, case):
     got = sorted(tuple(r) for r in merge_snapshot(state_df, obs_df).collect())
     assert got == sorted(tuple(r) for r in merge_current(state_df, obs_df).collect())
     assert got == sequential(state, one, None)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(scenario())
+def test_merges_in_turn_equal_sequential_merges(spark, case):
+    state, rows = case
+    order = {snapshot: turn for turn, snapshot in enumerate(sorted({(r[1], r[0]) for r in rows}))}
+    turns = spark.createDataFrame([(sid, ts, turn) for (ts, sid), turn in order.items()], "snapshot_id string, loaded_at timestamp, turn int")
+    merged = merge_in_turn(spark.createDataFrame(state, STATE), spark.createDataFrame(rows, OBSERVATION).join(turns, "snapshot_id"))
+    assert sorted(tuple(r) for r in merged.collect()) == sequential(state, rows, None)
