@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadledger.operators import dedup, history, merge, staging
 from roadledger.operators.joins import of_incidents
 from roadledger.operators.sequence import has_large_key
-from roadledger.plans.ingest import Lake
+from roadledger.plans.ingest import Lake, about_incidents
 from roadledger.plans.quality import write_marts
 from roadledger.plans.warehouse import REPORT_TIME, Warehouse
 from roadledger.schemas import HISTORY
@@ -70,9 +70,10 @@ def loaded_lake(spark: SparkSession, folder: str, root: str) -> Lake:
     """A lake that holds the folder's log, the state it leads to and its history."""
     lake, tables = Lake(spark, root), Tables(spark, folder)
     lake.observations.append(tables.observations)
-    lake.current.begin(tables.state)
-    lake.current.merge(lake.observations.read().withColumn("loaded_at", F.lit(REPORT_TIME)))
-    history_table(lake).replace(history_of(lake.observations.read()))
+    log = lake.observations.read()
+    about = about_incidents(tables.state, log)
+    lake.current.begin(tables.state, log.withColumn("loaded_at", F.lit(REPORT_TIME)), about)
+    history_table(lake).replace(history_of(log), about=about)
     return lake
 
 

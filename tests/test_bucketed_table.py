@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from roadledger.operators.merge import merge_current
+from roadledger.schemas import HISTORY
 from roadledger.session import run_folder
-from roadledger.sinks.bucketed_table import StateTable
+from roadledger.sinks.bucketed_table import BucketedTable, StateTable
 from roadledger.sources.tables import Tables
 
 
@@ -39,3 +40,11 @@ def test_buckets_grow_with_the_table(spark):
     table.merge(t.observations.withColumn("loaded_at", F.col("snapshot_ts")))
     incidents = t.observations.select("incident_id").distinct().count()
     assert table.read().count() == incidents and len(table.table.folders()) >= incidents // 200
+
+
+def test_new_table_begins_with_enough_buckets(spark):
+    table = BucketedTable(spark, run_folder(spark, "test_buckets"), "incident_id", HISTORY, rows_per_bucket=100)
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("incident_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY.fields[1:]])
+    table.replace(rows, about=1000)
+    assert table._latest()[0] == 1 and table._latest()[1]["count"] == 10
+    assert table.read().count() == 1000
