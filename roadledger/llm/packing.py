@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import whole_text, with_total_before, written
+from roadledger.llm.common import releasing, whole_text, with_total_before, written
 from roadledger.llm.word_tokens import SPECIAL, balanced, encode_words, ids_by_word
 
 SEQUENCE_TOKENS = 2048
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     zero = F.lit(0).cast("long")
     schema = texts.select("doc_id", "text_hash", zero.alias("doc_tokens"), zero.alias("curve"), F.lit(b"").alias("ids")).schema
-    tokens = written(texts.mapInArrow(measured, schema).withColumn("row", F.monotonically_increasing_id()), "packing")
+    tokens = written(texts.mapInArrow(lambda batches: releasing(measured(batches)), schema).withColumn("row", F.monotonically_increasing_id()), "packing")
     placed = with_total_before(tokens.select("row", "doc_tokens", "curve", "text_hash", "doc_id"), "doc_tokens", ["curve", "text_hash", "doc_id", "row"])
     stream = tokens.select("row", "doc_id", "doc_tokens", "ids").join(placed.select("row", "before"), "row")
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import packed, placed_by, settled, text_hash, unpacked, whole_text, with_bytes
+from roadledger.llm.common import Memo, packed, placed_by, releasing, releasing_groups, settled, text_hash, unpacked, whole_text, with_bytes
 from roadledger.llm.labels import fit_logistic, fold
 
 # Letters of a gram, with the marks of a word's begin and end.
@@ -118,6 +118,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
     """
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Memo.forget()
         for batch in batches:
             texts = with_bytes(batch["text"], LINE_WHITE)
             ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BLOCK_BYTES
@@ -133,7 +134,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", (fold() == 0).alias("held_out"), text_hash().alias("text_hash"), F.lower(whole_text()).alias("text"))
     schema = texts.select(*[F.array(c).alias(c) for c in ("doc_id", "held_out", "text_hash")],
                           *[F.lit(b"").alias(c) for c in ("sizes", "words", "vocabulary")]).schema
-    return placed_by("block", texts.mapInArrow(spell, schema).withColumn("block", F.monotonically_increasing_id()))
+    return placed_by("block", texts.mapInArrow(lambda batches: releasing(spell(batches)), schema).withColumn("block", F.monotonically_increasing_id()))
 
 
 def spelt(vocabulary: bytes) -> pa.Array:
@@ -156,7 +157,7 @@ def wanted_grams(blocks: DataFrame) -> DataFrame:
                 wanted = pa.concat_arrays([pa.array(grams, pa.string()), contexts_of(grams).dictionary])
                 yield pa.RecordBatch.from_arrays([pa.repeat(block, len(wanted)), pa.array(np.arange(len(wanted), dtype=np.int32)), wanted], ["of_block", "at", "gram"])
 
-    return blocks.select("block", "vocabulary").mapInArrow(list_grams, "of_block long, at int, gram string")
+    return blocks.select("block", "vocabulary").mapInArrow(lambda batches: releasing(list_grams(batches)), "of_block long, at int, gram string")
 
 
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -181,7 +182,7 @@ def gram_counts(blocks: DataFrame, labels: DataFrame) -> DataFrame:
         return pa.table([pa.array(grams, pa.string()), *counts], ["gram", "toxic", "ordinary"])
 
     labelled = blocks.select("block", "sizes", "words", "vocabulary").join(places.select(F.col("of_block").alias("block")).distinct(), "block", "left_semi")
-    counted = labelled.groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(count, "gram string, toxic long, ordinary long")
+    counted = labelled.groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(releasing_groups(count), "gram string, toxic long, ordinary long")
     return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
@@ -203,7 +204,7 @@ def text_features(docs: DataFrame, blocks: DataFrame, ratios: DataFrame) -> Data
         return pa.table([*rows, np.log1p(10 * total / sizes), np.log1p(total / np.sqrt(sizes))], ["doc_id", "held_out", "text_hash", "a", "b"])
 
     schema = docs.select("doc_id", F.lit(True).alias("held_out"), F.lit(b"").alias("text_hash"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b")).schema
-    return blocks.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(features, schema)
+    return blocks.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(releasing_groups(features), schema)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_calibration: int = 5_000) -> DataFrame:
