@@ -118,3 +118,17 @@ def test_pulls_from_cursors_match_a_replay_and_resume(spark, scale):
     assert lake.observations.read().count() == len(taken)
     after = {r.source_name: r.last_source_updated_at for r in lake.cursors().collect()}
     assert all(after.get(feed) == cursor for (at, feed), (*_, cursor) in expected.items() if at == days[-1])
+
+
+@pytest.fixture
+def plan_of(spark):
+    """Text of a table's optimized plan, with all its columns."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    yield lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+def test_members_of_a_record_are_read_once(spark, plan_of):
+    records = spark.createDataFrame([("{}",)], "text string").selectExpr("parse_json(text) AS record")
+    fields = R.with_members(records).select(R.errors().alias("errors"), *R.to_observation_fields())
+    assert plan_of(fields).count("regexp_replace") < 40
