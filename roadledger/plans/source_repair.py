@@ -31,7 +31,7 @@ def repair(lake: Lake, changes: DataFrame, instant: datetime) -> DataFrame:
     ``behind_source``. A second repair finds nothing to do for feeds that were loaded.
     """
     work_root(lake.spark)
-    records = L.records_on_offer(changes, instant).checkpoint()
+    records = L.records_on_offer(changes, instant)
     newest = L.newest_on_offer(records)
     behind = behind_source(newest, lake)
     # An incident is pulled from each feed that has its latest change.
@@ -57,6 +57,6 @@ def behind_source(newest: DataFrame, lake: Lake) -> DataFrame:
 def source_repair(spark: SparkSession, folder: str) -> DataFrame:
     """After two weeks of daily pulls with an outage and failed runs, pull again what they left missing or stale."""
     lake = Lake.seeded(configure(spark), folder, run_folder(spark, "source_repair"))
-    changes = Tables(spark, folder).changes
+    changes = L.source_versions(Tables(spark, folder).changes)
     source_sync.apply_pulls(lake, *source_sync.scheduled_pulls(changes, source_sync.FIRST_DAILY, source_sync.RECONCILED_AT))
     return repair(lake, changes, source_sync.RECONCILED_AT)

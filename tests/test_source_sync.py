@@ -128,6 +128,15 @@ def plan_of(spark):
     spark.conf.unset("spark.sql.debug.maxToStringFields")
 
 
+def test_filters_do_not_parse_records_again(spark, plan_of):
+    # Made up for the test.
+    changes = spark.createDataFrame([(1, "zone-00", "r1", datetime(2026, 1, 2), datetime(2026, 1, 2), '{"id": "TI-1"}')],
+                                    "change_id long, feed string, row_id string, updated_at timestamp, published_at timestamp, record string")
+    newest = L.newest_on_offer(L.records_on_offer(changes, source_sync.RECONCILED_AT))
+    assert plan_of(newest).count("parsejson") == 0  # the records were parsed and stored before
+    assert plan_of(L.with_source_record(changes)).count("parsejson") == 1
+
+
 def test_members_of_a_record_are_read_once(spark, plan_of):
     records = spark.createDataFrame([("{}",)], "text string").selectExpr("parse_json(text) AS record")
     fields = R.with_members(records).select(R.errors().alias("errors"), *R.to_observation_fields())
