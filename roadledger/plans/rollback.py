@@ -33,10 +33,9 @@ def history_table(lake: Lake) -> BucketedTable:
     return BucketedTable(lake.spark, f"{lake.root}/incident_history", "incident_id", HISTORY)
 
 
-def history_of(observations: DataFrame) -> DataFrame:
-    """The type-2 history that ``observations`` give."""
+def history_of(observations: DataFrame, spread: bool) -> DataFrame:
+    """The type-2 history that ``observations`` give; ``spread`` lets several tasks share the rows of large incidents."""
     versions = dedup.distinct_versions(staging.staged_observations(observations))
-    spread = has_large_key(observations, ["incident_id"])
     return history.incident_history(history.change_events(versions, spread=spread), spread=spread)
 
 
@@ -58,7 +57,8 @@ def withdraw_snapshots(lake: Lake, first_state: DataFrame, since: datetime, unti
         of_incidents(first_state, lost).withColumn("from_log", F.lit(False)),
         of_incidents(remaining, lost).withColumn("loaded_at", F.lit(loaded_at))).checkpoint()
     named = lake.observations.withdrawn().select("incident_id").distinct().checkpoint()
-    history_table(lake).restate(named, history_of(of_incidents(remaining, named)))
+    about_named = of_incidents(remaining, named)
+    history_table(lake).restate(named, history_of(about_named, has_large_key(about_named, ["incident_id"])))
     lake.current.restate(lost, restored)
     now = restored.select(F.col("incident_id").alias("_id"), F.lit("restored").alias("outcome"), F.col("last_snapshot_id").alias("snapshot_id"),
                           F.col("last_snapshot_ts").alias("snapshot_ts"), "source_updated_at")
@@ -73,7 +73,8 @@ def loaded_lake(spark: SparkSession, folder: str, root: str) -> Lake:
     log = lake.observations.read()
     about = about_incidents(tables.state, log)
     lake.current.begin(tables.state, log.withColumn("loaded_at", F.lit(REPORT_TIME)), about)
-    history_table(lake).replace(history_of(log), about=about)
+    spread = has_large_key(log, ["incident_id"])
+    history_table(lake).replace(history_of(log, spread), about=about, grouped=not spread)
     return lake
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from roadledger.operators.joins import split_by_incident
 from roadledger.operators.merge import merge_current
 from roadledger.schemas import HISTORY
 from roadledger.session import run_folder
@@ -48,3 +49,35 @@ def test_new_table_begins_with_enough_buckets(spark):
     table.replace(rows, about=1000)
     assert table._latest()[0] == 1 and table._latest()[1]["count"] == 10
     assert table.read().count() == 1000
+
+
+def test_grouped_rows_lie_by_bucket_already(spark):
+    table = BucketedTable(spark, run_folder(spark, "test_buckets"), "incident_id", HISTORY, rows_per_bucket=500)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        grouped = spark.range(1000).select(F.col("id").cast("string").alias("incident_id")).groupBy("incident_id").count()
+        rows = grouped.select("incident_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY.fields[1:]])
+        table.replace(rows, about=1000, grouped=True)
+    finally:
+        spark.conf.set(coalesce, before)
+    files = [r[0] for r in table.read().select(F.input_file_name()).distinct().collect()]
+    assert len(table.folders()) == 2 and len(files) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_are_restated_with_and_without_an_id(spark):
+    table = BucketedTable(spark, run_folder(spark, "test_buckets"), "incident_id", HISTORY, rows_per_bucket=3)
+    rows = spark.createDataFrame([(i, text, None, None, None, None) for i in ("a", "b", "c", "d", None) for text in ("x", "y")], HISTORY)
+    table.replace(rows, about=10)
+    table.restate(rows.where("incident_id = 'a'"), rows.where("incident_id = 'a' AND incident_info = 'x'"))
+    assert sorted(map(str, (r.incident_id for r in table.read().collect()))) == ["None", "None", "a", "b", "b", "c", "c", "d", "d"]
+    table.restate(rows.where("incident_id IS NULL OR incident_id = 'b'"), rows.limit(0))
+    assert sorted(r.incident_id for r in table.read().collect()) == ["a", "c", "c", "d", "d"]
+
+
+def test_split_by_incident_keeps_all_rows_and_finds_all_named(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("incident_id"), "id")
+    named, others = split_by_incident(rows, rows.where("id % 10 = 0"))
+    assert named.where("id % 10 = 0").count() == 2000 and others.where("id % 10 = 0").isEmpty()
+    assert named.count() + others.count() == 20_000 and named.count() < 5000
