@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from roadledger.operators.table_changes import table_changes
 from roadledger.plans.mart_changes import COMPARED, mart_changes
@@ -32,3 +34,9 @@ def test_changes_lead_from_the_earlier_to_the_later_build(spark, scale):
         if name == "fact_incident":  # whose location key is compared, but hidden above
             expected |= {k: v for k, v in listed.items() if k not in expected and v == "changed"}
         assert listed == expected, name
+
+
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    rows = spark.range(10).select(F.col("id").cast("string").alias("k"), F.lit("text").alias("v"))
+    plan = table_changes(rows, rows, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Aggregate")
