@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from roadledger.operators.history import change_events
 from roadledger.operators.sequence import carry_forward, has_large_key, in_ranges, next_values, previous_values
 from roadledger.plans.warehouse import Warehouse
 
@@ -106,3 +107,10 @@ def test_enrichment_keeps_fact_rows(spark):
     matched = wh.enriched.where(~F.col("used_current_fallback"))
     assert matched.where(F.col("valid_from") > F.col("snapshot_ts")).count() == 0
     assert matched.where(F.col("valid_to") <= F.col("snapshot_ts")).count() == 0
+
+
+def test_changes_are_found_without_carrying_the_snapshot(spark):
+    schema = "incident_id string, source_updated_at timestamp, incident_info string, description string, snapshot_ts timestamp, snapshot_id string"
+    versions = spark.createDataFrame([], schema)
+    plan = change_events(versions)._jdf.queryExecution().optimizedPlan().toString()
+    assert "snapshot" not in plan[:plan.index("LogicalRDD")]
